@@ -21,10 +21,13 @@ from barsignal.plans import logistic as L
 from barsignal.plans import metrics as M
 from barsignal.plans import scoring as S
 from barsignal.plans import signals as SG
+from barsignal.sources import price_csv as PC
+from barsignal.sources import training_logs as TL
 from barsignal.schemas import (
     DEFAULT_FEATURES, FEATURE_COLUMNS, FORWARD_RETURN, LABEL, PERIODS,
     PRICE_RETURN, VOLUME_CHANGE, ma_price, ma_volume, rsi_price, rsi_volume,
 )
+from barsignal.session import read_table
 from barsignal.workspace import Workspace, test_rows, train_rows
 
 # A fixed model for the scoring and evaluation reports.
@@ -326,3 +329,59 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     lbm = M.evaluation_row(lb).select(F.lit("lbfgs").alias("model"), "*")
     return gd.unionByName(lbm)
 
+
+
+# ------------------------------------------------------------ CSV input ----
+
+
+def _csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "price_csv_lines")
+
+
+def price_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed daily price rows of the vendor CSV lines; rejected lines are written."""
+    ws = Workspace(spark, tables_dir, job="price_csv_scan")
+    lines = ws.table("price_csv_lines")
+    ws.write("csv_rejects", PC.price_csv_rejects(lines))
+    return PC.price_csv_scan(lines)
+
+
+def price_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PC.price_csv_rejects(_csv_lines(spark, tables_dir))
+
+
+def csv_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PC.csv_daily_series(PC.price_csv_scan(_csv_lines(spark, tables_dir)))
+
+
+def csv_buy_sell_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job from vendor CSV exports to test-period predictions."""
+    ws = Workspace(spark, tables_dir, job="csv_buy_sell_signals")
+    lines = ws.table("price_csv_lines")
+    ws.write("csv_rejects", PC.price_csv_rejects(lines))
+    daily = ws.write("csv_daily_series", PC.csv_daily_series(PC.price_csv_scan(lines)))
+    feats = ws.write("csv_features", I.feature_table(
+        daily, order="trade_date", granule=PC.csv_granule(F.col("trade_date")),
+        block_rows=ws.block_rows))
+    run = SG.signals_from_features(ws, feats, order="trade_date", tag="_csv")
+    return run.predictions
+
+
+# -------------------------------------------------------- training logs ----
+
+
+def _log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "training_log_lines")
+
+
+def training_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TL.training_log_scan(_log_lines(spark, tables_dir))
+
+
+def training_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TL.training_curve(TL.training_log_scan(_log_lines(spark, tables_dir)))
+
+
+def run_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = _log_lines(spark, tables_dir)
+    return TL.run_log_summary(lines, TL.training_log_scan(lines))

@@ -58,8 +58,9 @@ def scorable_rows(features: DataFrame, warmup: int = WARMUP_ROWS) -> DataFrame:
     return past_warmup(features, warmup).filter(none_missing(SCORABLE_COLUMNS))
 
 
-def feature_matrix(usable: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
-    return usable.select("symbol", "bar_time", *[col(c) for c in features],
+def feature_matrix(usable: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
+                   order: str = "bar_time") -> DataFrame:
+    return usable.select("symbol", order, *[col(c) for c in features],
                          F.col(LABEL).alias("label"))
 
 
@@ -102,7 +103,7 @@ def row_zscore(fm: DataFrame, features: Sequence[str] = DEFAULT_FEATURES) -> Dat
 
 
 def training_examples(split: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
-                      scaling: str = "row_zscore") -> DataFrame:
+                      scaling: str = "row_zscore", order: str = "bar_time") -> DataFrame:
     """Labelled examples: symbol, bar_time, split, label and feature vector.
 
     Rows whose scaled vector is NULL are left out after the split is assigned.
@@ -114,7 +115,7 @@ def training_examples(split: DataFrame, features: Sequence[str] = DEFAULT_FEATUR
     else:
         raise ValueError(f"unknown scaling {scaling!r}")
     return (df.filter(F.col("features").isNotNull())
-              .select("symbol", "bar_time", "split", F.col(LABEL).cast("int").alias("label"),
+              .select("symbol", order, "split", F.col(LABEL).cast("int").alias("label"),
                       "features"))
 
 

@@ -100,19 +100,24 @@ def feature_table(
     block_rows: int = DEFAULT_BLOCK_ROWS,
     granule: Column | None = None,
     volume_rsi: bool = False,
+    order: str = "bar_time",
 ) -> DataFrame:
-    """The feature table of clean bars: one row per bar with position and indicators.
+    """The feature table of a set of series: one row per bar with position and indicators.
 
-    Columns: symbol, bar_time, trade_date, position, the bar's prices and
-    volume, then returns, label and the indicators for each period.
+    Each symbol is one series ordered by ``order`` (bar_time for clean bars,
+    trade_date for daily CSV series). Columns: symbol, the order column,
+    trade_date (for bars), position, prices and volume, then returns, label and
+    the indicators for each period.
     """
-    bucket = granule if granule is not None else time_granule(F.col("bar_time"))
-    base = clean.select("symbol", "bar_time", *BAR_CARRY)
-    numbered = number_rows(base, ["symbol"], ["bar_time"], bucket)
+    bucket = granule if granule is not None else time_granule(F.col(order))
+    carry = [c for c in BAR_CARRY if c != order]
+    base = clean.select("symbol", order, *carry)
+    numbered = number_rows(base, ["symbol"], [order], bucket)
     feats = add_indicators(numbered, ["symbol"], periods=periods, return_rows=return_rows,
                            horizon=horizon, block_rows=block_rows, volume_rsi=volume_rsi)
     names = feature_columns_for(periods, volume_rsi)
-    return feats.select("symbol", "bar_time", "trade_date", "position", *BAR_CARRY[1:],
+    head = ["symbol", order] + (["trade_date"] if "trade_date" in carry else [])
+    return feats.select(*head, "position", *[c for c in carry if c != "trade_date"],
                         *[F.col(f"`{c}`") for c in names])
 
 

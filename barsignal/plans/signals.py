@@ -51,16 +51,33 @@ def buy_sell_signals(ws: Workspace, config: L.TrainConfig = L.DEFAULT_CONFIG,
                      features: Sequence[str] = DEFAULT_FEATURES, scaling: str = "row_zscore",
                      threshold: float = 0.5, clean: DataFrame | None = None,
                      tag: str = "") -> SignalRun:
-    """Run the whole job with the given settings; every output is a written table."""
+    """Run the whole job on clean bars with the given settings.
+
+    Clean bars, feature table, examples, training history, test predictions
+    and the metrics row are all written tables of the workspace.
+    """
     feats = ws.features(horizon, clean=clean, name=f"features{tag}")
-    examples = ws.examples(feats, warmup, train_fraction, features, scaling,
-                           name=f"examples{tag}")
+    return signals_from_features(ws, feats, config, warmup, train_fraction, features, scaling,
+                                 threshold, tag=tag)
+
+
+def signals_from_features(ws: Workspace, feats: DataFrame,
+                          config: L.TrainConfig = L.DEFAULT_CONFIG, warmup: int = WARMUP_ROWS,
+                          train_fraction: float = TRAIN_FRACTION,
+                          features: Sequence[str] = DEFAULT_FEATURES,
+                          scaling: str = "row_zscore", threshold: float = 0.5,
+                          order: str = "bar_time", tag: str = "") -> SignalRun:
+    """Examples, training, test predictions and metrics from a feature table."""
+    usable = D.complete_rows(feats, warmup)
+    split = D.chronological_split(usable, train_fraction, ws.block_rows)
+    examples = ws.write(f"examples{tag}", D.training_examples(split, features, scaling, order),
+                        ["split"])
     fit = train_on(examples, len(features), config)
     history = ws.write(f"training_history{tag}", L.history_frame(ws.spark, fit))
     scored = S.predict_label(S.predict_probability(test_rows(examples), fit.weights, fit.bias),
                              threshold)
     predictions = ws.write(f"test_predictions{tag}", scored.select(
-        "symbol", "bar_time", "label", "probability", "prediction"))
+        "symbol", order, "label", "probability", "prediction"))
     metrics = ws.write(f"metrics{tag}", M.evaluation_row(predictions))
     return SignalRun(predictions, metrics, history, fit, examples)
 
