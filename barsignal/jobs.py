@@ -331,6 +331,12 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def hyperparameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One model per valid stored training setting, with its test metrics."""
+    ws = Workspace(spark, tables_dir, job="hyperparameter_sweep")
+    return SG.hyperparameter_sweep(ws, ws.table("train_settings"))
+
+
 # ------------------------------------------------------------ CSV input ----
 
 

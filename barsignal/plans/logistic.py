@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsignal.functions.columns import array_items, dot, log_loss, sigmoid
+from barsignal.functions.columns import array_items, log_loss, sigmoid
+from barsignal.session import sql_conf
 
 RISE_FACTOR = 0.5      # rate multiplier after a cost increase
 FALL_FACTOR = 1.05     # rate multiplier after a cost decrease
@@ -241,6 +242,19 @@ def gradient_frame(spark: SparkSession, ev: Evaluation) -> DataFrame:
 
 def fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
                check_every: int = 5) -> DataFrame:
+    """Train one model per value of ``key``; see ``_fit_by_key``.
+
+    Constraint propagation is switched off while the epoch plans are built: the
+    state joined with its own gradient aggregate carries many aliased
+    expressions, and inferring constraints over them grows exponentially with
+    the number of features.
+    """
+    with sql_conf(examples.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
+        return _fit_by_key(examples, key, dim, configs, check_every)
+
+
+def _fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
+                check_every: int = 5) -> DataFrame:
     """Train one model per value of ``key``, all in the same epoch jobs.
 
     ``examples`` has ``key``, ``label`` and ``features`` padded to ``dim``.
@@ -281,38 +295,55 @@ def fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
     grad_aggs = [F.count(F.lit(1)).alias("_m"), F.sum("_loss").alias("_ls"),
                  *[F.sum(F.col("_err") * F.col(f"_x{i}")).alias(f"_g{i}") for i in range(dim)],
                  F.sum("_err").alias("_gb")]
-    live = ~F.col("done") & F.col("_m").isNotNull()
+    # Step 1: cost and stepped weights of every live model.
     m = F.col("_m").cast("double")
     sq = sum((wi * wi for wi in wv[1:]), wv[0] * wv[0])
-    cost = F.col("_ls") / m + F.col("l2") * sq / (F.lit(2.0) * m)
     grad_w = [F.col(f"_g{i}") / m + F.col("l2") * wv[i] / m for i in range(dim)]
-    stepped = {"_cost": cost,
-               "_new_w": F.array(*[wv[i] - F.col("rate") * grad_w[i] for i in range(dim)]),
-               "_new_b": F.col("b") - F.col("rate") * (F.col("_gb") / m)}
-    tol = F.lit(COST_TOLERANCE) * F.greatest(F.abs("_cost"), F.abs("saved_cost"))
-    equal = F.abs(F.col("_cost") - F.col("saved_cost")) <= tol
-    rise = F.col("bold_driver") & ~equal & (F.col("_cost") > F.col("saved_cost"))
-    fall = F.col("bold_driver") & ~equal & (F.col("_cost") < F.col("saved_cost"))
-    tie = F.col("bold_driver") & ~rise & ~fall
-    ties = F.when(tie, F.col("ties") + 1).otherwise(F.lit(0))
-    stop = tie & (ties >= STOP_TIES)
-    after_w = F.when(rise, F.col("saved_w")).otherwise(F.col("_new_w"))
-    after_b = F.when(rise, F.col("saved_b")).otherwise(F.col("_new_b"))
-    rate = (F.when(rise, F.col("rate") * RISE_FACTOR)
-             .when(fall, F.col("rate") * FALL_FACTOR).otherwise(F.col("rate")))
-    epochs_run = F.col("epochs_run") + 1
-    upd = {
-        "w": after_w, "b": after_b, "rate": rate,
-        "saved_w": F.when(stop, F.col("saved_w")).otherwise(after_w),
-        "saved_b": F.when(stop, F.col("saved_b")).otherwise(after_b),
-        "saved_cost": F.when(stop, F.col("saved_cost")).otherwise(F.col("_cost")),
-        "ties": ties, "epochs_run": epochs_run, "stopped_early": stop,
-        "last_cost": F.col("_cost"),
-        "done": stop | (epochs_run >= F.col("epochs")),
+    stepped = [
+        (~F.col("done") & F.col("_m").isNotNull()).alias("_live"),
+        (F.col("_ls") / m + F.col("l2") * sq / (F.lit(2.0) * m)).alias("_cost"),
+        F.array(*[wv[i] - F.col("rate") * grad_w[i] for i in range(dim)]).alias("_new_w"),
+        (F.col("b") - F.col("rate") * (F.col("_gb") / m)).alias("_new_b"),
+    ]
+    # Step 2: one outcome code per model, so the state update is a flat CASE.
+    frozen, rose, fell, tied, stopped, plain = 0, 1, 2, 3, 4, 5
+    equal = (F.abs(F.col("_cost") - F.col("saved_cost"))
+             <= F.lit(COST_TOLERANCE) * F.greatest(F.abs("_cost"), F.abs("saved_cost")))
+    outcome = (F.when(~F.col("_live"), F.lit(frozen))
+                .when(~F.col("bold_driver"), F.lit(plain))
+                .when(~equal & (F.col("_cost") > F.col("saved_cost")), F.lit(rose))
+                .when(~equal & (F.col("_cost") < F.col("saved_cost")), F.lit(fell))
+                .when(F.col("ties") + 1 >= STOP_TIES, F.lit(stopped))
+                .otherwise(F.lit(tied)).alias("_o"))
+    o = F.col("_o")
+
+    def pick(cases: dict, default):
+        out = None
+        for code, value in cases.items():
+            out = F.when(o == code, value) if out is None else out.when(o == code, value)
+        return out.otherwise(default)
+
+    updates = {
+        "w": pick({frozen: F.col("w"), rose: F.col("saved_w")}, F.col("_new_w")),
+        "b": pick({frozen: F.col("b"), rose: F.col("saved_b")}, F.col("_new_b")),
+        "rate": pick({rose: F.col("rate") * RISE_FACTOR, fell: F.col("rate") * FALL_FACTOR},
+                     F.col("rate")),
+        "saved_w": pick({frozen: F.col("saved_w"), rose: F.col("saved_w"),
+                         stopped: F.col("saved_w")}, F.col("_new_w")),
+        "saved_b": pick({frozen: F.col("saved_b"), rose: F.col("saved_b"),
+                         stopped: F.col("saved_b")}, F.col("_new_b")),
+        "saved_cost": pick({frozen: F.col("saved_cost"), stopped: F.col("saved_cost")},
+                           F.col("_cost")),
+        "ties": pick({frozen: F.col("ties"), tied: F.col("ties") + 1,
+                      stopped: F.col("ties") + 1}, F.lit(0)),
+        "epochs_run": pick({frozen: F.col("epochs_run")}, F.col("epochs_run") + 1),
+        "stopped_early": pick({frozen: F.col("stopped_early")}, o == stopped),
+        "last_cost": pick({frozen: F.col("last_cost")}, F.col("_cost")),
+        # A model whose key has no examples is finished without training.
+        "done": (F.col("done") | F.col("_m").isNull() | (o == stopped)
+                 | ((o != frozen) & (F.col("epochs_run") + 1 >= F.col("epochs")))),
     }
-    updates = {k: F.when(live, v).otherwise(F.col(k)) for k, v in upd.items()}
-    # A model whose key has no examples is finished without training.
-    finished = F.col("done") | F.col("_m").isNull()
+    final = [updates[c].alias(c) if c in updates else F.col(c) for c in columns]
     non_finite = F.col("last_cost").isNotNull() & (
         F.isnan("last_cost") | (F.abs("last_cost") == F.lit(float("inf"))))
 
@@ -320,8 +351,8 @@ def fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
         active = state.filter(~F.col("done")).select(key, "w", "b", "pos_weight", "neg_weight")
         joined = examples.join(F.broadcast(active) if small else active, key)
         grads = joined.select(*scored_cols).groupBy(key).agg(*grad_aggs)
-        s = state.join(grads, key, "left").withColumns(stepped).withColumns(updates)
-        state = s.withColumn("done", finished).select(*columns).checkpoint(eager=True)
+        s = state.join(grads, key, "left").select(*columns, "_m", *stepped)
+        state = s.select("*", outcome).select(*final).checkpoint(eager=True)
         if (epoch + 1) % check_every == 0 or epoch + 1 == max_epochs:
             left, bad = state.agg(F.count_if(~F.col("done")), F.count_if(non_finite)).collect()[0]
             if bad:

@@ -133,3 +133,76 @@ def score_by_key(examples: DataFrame, models: DataFrame, key: str, dim: int) ->
     w = [F.col("weights").getItem(i) for i in range(dim)]
     z = sum((xi * wi for xi, wi in zip(x[1:], w[1:])), x[0] * w[0]) + F.col("bias")
     return joined.withColumn("probability", sigmoid(z)).drop("weights", "bias")
+
+
+def setting_problems(row: dict) -> str | None:
+    """Why a training setting cannot run, or None if it is valid."""
+    rate = row.get("learning_rate")
+    if rate is None or rate != rate or not rate > 0:
+        return "learning_rate missing or not above 0"
+    if row.get("epochs") is None or row["epochs"] < 1:
+        return "epochs below 1"
+    if row.get("scaling") not in ("row_zscore", "none"):
+        return "unknown scaling"
+    if not row.get("features"):
+        return "no features"
+    return None
+
+
+def hyperparameter_sweep(ws: Workspace, settings: DataFrame) -> DataFrame:
+    """One model per valid setting, trained side by side and scored on its test rows.
+
+    The settings table is a fixed list of configurations, so it is read on the
+    driver; each setting's examples are built from the shared feature table of
+    its horizon, padded to a common width and trained by ``fit_by_key`` in the
+    same epoch jobs.
+    """
+    rows = [r.asDict() for r in settings.collect()]
+    rejected = [(r["setting_id"], why) for r in rows if (why := setting_problems(r))]
+    ws.write("rejected_settings", ws.spark.createDataFrame(
+        rejected, "setting_id bigint, reason string"))
+    valid = [r for r in rows if setting_problems(r) is None]
+    if not valid:
+        return ws.spark.createDataFrame([], SWEEP_SCHEMA)
+    dim = max(len(r["features"]) for r in valid)
+    parts = []
+    for r in valid:
+        feats = ws.features(int(r["horizon_rows"]))
+        usable = D.complete_rows(feats, int(r["warmup_rows"]))
+        split = D.chronological_split(usable, float(r["train_fraction"]), ws.block_rows)
+        ex = D.training_examples(split, r["features"], r["scaling"])
+        pad = dim - len(r["features"])
+        if pad:
+            ex = ex.withColumn("features", F.concat("features", F.array_repeat(F.lit(0.0), pad)))
+        parts.append(ex.select(F.lit(int(r["setting_id"])).cast("long").alias("setting_id"),
+                               "split", "label", "features"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    examples = ws.write("sweep_examples", union, ["split"])
+    configs = ws.spark.createDataFrame(
+        [(int(r["setting_id"]), float(r["learning_rate"]), int(r["epochs"]), float(r["l2"]),
+          r["pos_weight"], r["neg_weight"], bool(r["bold_driver"]), float(r["threshold"]))
+         for r in valid],
+        "setting_id bigint, learning_rate double, epochs int, l2 double, pos_weight double, "
+        "neg_weight double, bold_driver boolean, threshold double")
+    train = train_rows(examples).select("setting_id", "label", "features")
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = ws.write("sweep_models", L.fit_by_key(train, "setting_id", dim, configs))
+    finally:
+        train.unpersist()
+    scored = score_by_key(test_rows(examples), models, "setting_id", dim)
+    scored = scored.join(F.broadcast(configs.select("setting_id", "threshold")), "setting_id")
+    scored = scored.withColumn("prediction",
+                               (F.col("probability") > F.col("threshold")).cast("int"))
+    ev = M.grouped_evaluation(scored, ["setting_id"])
+    out = models.select("setting_id", "epochs_run", "last_cost").join(ev, "setting_id", "left")
+    return out.select("setting_id", F.col("epochs_run").cast("int").alias("epochs_run"),
+                      "last_cost",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")],
+                      *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")])
+
+
+SWEEP_SCHEMA = ("setting_id bigint, epochs_run int, last_cost double, tp bigint, fp bigint, "
+                "fn bigint, tn bigint, precision double, recall double, f1 double")
