@@ -16,7 +16,7 @@ _INT = re.compile(r"[+-]?[0-9]+")
 
 
 def _clean(line: str) -> str:
-    if line.startswith("﻿"):
+    if line.startswith("\ufeff"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]
