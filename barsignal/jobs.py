@@ -16,6 +16,7 @@ from barsignal.functions.columns import col
 from barsignal.operators import bars as B
 from barsignal.operators import dataset as D
 from barsignal.operators import indicators as I
+from barsignal.plans import bar_store as BS
 from barsignal.plans import lbfgs as LB
 from barsignal.plans import logistic as L
 from barsignal.plans import metrics as M
@@ -47,6 +48,16 @@ def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Workspace(spark, tables_dir, job="bar_quarantine").quarantine()
 
 
+def bar_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge monthly arrival batches into a stored clean table; the final table."""
+    ws = Workspace(spark, tables_dir, job="bar_upsert_merge")
+    store = BS.BarStore(spark, ws.path("bar_store"))
+    for batch_id, batch in BS.arrival_batches(ws.table("bars"), "month"):
+        store.upsert(batch, batch_id)
+    ws.write("bar_store_quarantine", store.quarantine())
+    return store.clean()
+
+
 def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: raw delivery counts and what cleaning kept or rejected."""
     ws = Workspace(spark, tables_dir, job="bar_quality_report")
