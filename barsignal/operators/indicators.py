@@ -109,10 +109,25 @@ def feature_table(
     trade_date (for bars), position, prices and volume, then returns, label and
     the indicators for each period.
     """
+    numbered = number_series(clean, order, granule)
+    return finish_features(numbered, periods, return_rows, horizon, block_rows, volume_rsi, order)
+
+
+def number_series(clean: DataFrame, order: str = "bar_time",
+                  granule: Column | None = None) -> DataFrame:
+    """Series rows with their 1-based ``position``, numbered without a per-series task."""
     bucket = granule if granule is not None else time_granule(F.col(order))
     carry = [c for c in BAR_CARRY if c != order]
     base = clean.select("symbol", order, *carry)
-    numbered = number_rows(base, ["symbol"], [order], bucket)
+    return number_rows(base, ["symbol"], [order], bucket)
+
+
+def finish_features(numbered: DataFrame, periods: Sequence[int] = PERIODS,
+                    return_rows: int = RETURN_ROWS, horizon: int = HORIZON_ROWS,
+                    block_rows: int = DEFAULT_BLOCK_ROWS, volume_rsi: bool = False,
+                    order: str = "bar_time") -> DataFrame:
+    """Indicators of numbered series rows, in the feature table's column order."""
+    carry = [c for c in BAR_CARRY if c != order]
     feats = add_indicators(numbered, ["symbol"], periods=periods, return_rows=return_rows,
                            horizon=horizon, block_rows=block_rows, volume_rsi=volume_rsi)
     names = feature_columns_for(periods, volume_rsi)
