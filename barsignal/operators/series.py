@@ -11,11 +11,11 @@ Instead:
   position is then its bucket's offset plus its row number within the bucket.
   No task ever sees more than one bucket of one series.
 
-* ``halo_blocks`` cuts each series into blocks of consecutive positions. It
-  copies the last ``before`` rows of each block into the next one and the first
-  ``after`` rows into the previous one. Windows partitioned by (series, block)
-  then see every row a frame of ``before`` rows back or an offset of ``after``
-  rows ahead needs. Only the block's own rows are kept afterwards.
+* ``halo_blocks`` cuts each series into blocks of consecutive positions and
+  copies into each block the ``before`` rows preceding it and the ``after`` rows
+  following it. Windows partitioned by (series, block) then see every row that
+  a frame of ``before`` rows back or an offset of ``after`` rows ahead needs.
+  Only the block's own rows are kept afterwards.
 """
 
 from __future__ import annotations
@@ -94,21 +94,17 @@ def halo_blocks(
 ) -> DataFrame:
     """Assign rows to position blocks, copying neighbours in as halo rows.
 
+    Block j owns positions jB+1 .. (j+1)B and also sees the ``before`` rows
+    before and the ``after`` rows after them. So the row at position p goes to
+    every block j with ceil((p - after) / B) - 1 <= j <= floor((p - 1 + before) / B).
     Each output row carries ``block`` and ``home`` (True for the block that owns
-    the row). A row appears at most three times, and only when it lies within
-    ``before`` rows of the next block or ``after`` rows of the previous one.
+    the row). A row is copied about (before + after) / B extra times.
     """
-    if before > block_rows or after > block_rows:
-        raise ValueError("halo larger than a block")
     pos = F.col(position)
-    blk = block_of(pos, block_rows)
-    offset = (pos - F.lit(1)) - blk * F.lit(block_rows)
-    targets = F.array_compact(F.array(
-        blk,
-        F.when(offset >= F.lit(block_rows - before), blk + F.lit(1)),
-        F.when((offset < F.lit(after)) & (blk > 0), blk - F.lit(1)),
-    ))
-    return (df.withColumn("_own_block", blk)
-              .withColumn(block, F.explode(targets))
+    own = block_of(pos, block_rows)
+    lo = F.greatest(F.ceil((pos - F.lit(after)) / F.lit(block_rows)) - F.lit(1), F.lit(0))
+    hi = F.floor((pos - F.lit(1) + F.lit(before)) / F.lit(block_rows))
+    return (df.withColumn("_own_block", own)
+              .withColumn(block, F.explode(F.sequence(lo.cast("long"), hi.cast("long"))))
               .withColumn(home, F.col(block) == F.col("_own_block"))
               .drop("_own_block"))

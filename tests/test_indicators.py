@@ -85,7 +85,7 @@ def test_rsi_bounds_and_blocks_match_whole_series(spark):
     whole = features(df, periods=(3, 14, 50), block_rows=100000).orderBy("symbol", "position")
     cols = whole.columns
     a = whole.collect()
-    for block_rows in (50, 64, 333):
+    for block_rows in (7, 50, 64, 333):
         b = features(df, periods=(3, 14, 50), block_rows=block_rows).orderBy(
             "symbol", "position").collect()
         assert len(a) == len(b)
@@ -124,7 +124,7 @@ def test_number_rows_matches_row_number(spark):
         assert r["position"] == expected
 
 
-@pytest.mark.parametrize("before,after", [(3, 1), (5, 5)])
+@pytest.mark.parametrize("before,after", [(3, 1), (5, 5), (25, 12)])
 def test_halo_blocks_cover_neighbours(spark, before, after):
     df = spark.range(1, 41).select(F.col("id").alias("position"))
     out = halo_blocks(df, "position", 10, before, after).collect()
