@@ -50,8 +50,14 @@ def add_indicators(
     horizon: int = HORIZON_ROWS,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     volume_rsi: bool = False,
+    frame_method: str = "sliding",
 ) -> DataFrame:
-    """Add every indicator column to series rows that already carry ``position``."""
+    """Add every indicator column to series rows that already carry ``position``.
+
+    ``frame_method`` 'sliding' evaluates each trailing mean over its row frame
+    (exact); 'running' derives it from running sums (far less work per row for
+    long frames, about 1e-9 relative error on means close to 0).
+    """
     keys = list(keys)
     before = max(max(periods), return_rows, 1)
     blocks = halo_blocks(numbered, position, block_rows, before=before, after=horizon)
@@ -78,16 +84,44 @@ def add_indicators(
     df = df.withColumns(parts)
 
     vp = F.col(f"`{VOLUME_CHANGE}`")
+    inputs = {"a": a, "vp": vp, "g": F.col("_gain"), "l": F.col("_loss")}
+    if volume_rsi:
+        inputs.update({"gv": F.col("_gain_v"), "lv": F.col("_loss_v")})
+    if frame_method == "sliding":
+        def mean(k: str, n: int) -> Column:
+            return F.avg(inputs[k]).over(w.rowsBetween(-(n - 1), 0))
+        helpers_extra: list[str] = []
+    elif frame_method == "running":
+        # Mean over the last n rows as (S_t - S_{t-n}) / (C_t - C_{t-n}), with S
+        # and C the running sum and count of non-NULL values in the block: O(1)
+        # per row and period instead of re-adding the frame. A kept row's frame
+        # never starts before its block (blocks carry ``before`` >= n rows of
+        # history or start the series). Differences of block-long sums lose a
+        # few digits: about 1e-9 relative on means close to 0.
+        running = w.rowsBetween(Window.unboundedPreceding, 0)
+        sums = {}
+        for k, x in inputs.items():
+            sums[f"_s_{k}"] = F.coalesce(F.sum(x).over(running), F.lit(0.0))
+            sums[f"_c_{k}"] = F.count(x).over(running)
+        df = df.withColumns(sums)
+        helpers_extra = list(sums)
+
+        def mean(k: str, n: int) -> Column:
+            s_back = F.coalesce(F.lag(f"_s_{k}", n).over(w), F.lit(0.0))
+            c_back = F.coalesce(F.lag(f"_c_{k}", n).over(w), F.lit(0))
+            return F.try_divide(F.col(f"_s_{k}") - s_back,
+                                (F.col(f"_c_{k}") - c_back).cast("double"))
+    else:
+        raise ValueError(f"unknown frame method {frame_method!r}")
+
     frames: dict[str, Column] = {}
     for n in periods:
-        f = w.rowsBetween(-(n - 1), 0)
-        frames[ma_price(n)] = safe_ratio(F.avg(a).over(f), a)
-        frames[rsi_price(n)] = rsi_from_means(F.avg("_gain").over(f), F.avg("_loss").over(f))
-        frames[ma_volume(n)] = safe_ratio(F.avg(vp).over(f), vp)
+        frames[ma_price(n)] = safe_ratio(mean("a", n), a)
+        frames[rsi_price(n)] = rsi_from_means(mean("g", n), mean("l", n))
+        frames[ma_volume(n)] = safe_ratio(mean("vp", n), vp)
         if volume_rsi:
-            frames[rsi_volume(n)] = rsi_from_means(F.avg("_gain_v").over(f),
-                                                   F.avg("_loss_v").over(f))
-    df = df.withColumns(frames)
+            frames[rsi_volume(n)] = rsi_from_means(mean("gv", n), mean("lv", n))
+    df = df.withColumns(frames).drop(*helpers_extra)
     helpers = ["_d", "_gain", "_loss", "_dv", "_gain_v", "_loss_v", "_block", "_home"]
     return df.filter(F.col("_home")).drop(*[h for h in helpers if h in df.columns])
 
@@ -101,6 +135,7 @@ def feature_table(
     granule: Column | None = None,
     volume_rsi: bool = False,
     order: str = "bar_time",
+    frame_method: str = "sliding",
 ) -> DataFrame:
     """The feature table of a set of series: one row per bar with position and indicators.
 
@@ -110,7 +145,8 @@ def feature_table(
     the indicators for each period.
     """
     numbered = number_series(clean, order, granule)
-    return finish_features(numbered, periods, return_rows, horizon, block_rows, volume_rsi, order)
+    return finish_features(numbered, periods, return_rows, horizon, block_rows, volume_rsi, order,
+                           frame_method)
 
 
 def number_series(clean: DataFrame, order: str = "bar_time",
@@ -125,11 +161,12 @@ def number_series(clean: DataFrame, order: str = "bar_time",
 def finish_features(numbered: DataFrame, periods: Sequence[int] = PERIODS,
                     return_rows: int = RETURN_ROWS, horizon: int = HORIZON_ROWS,
                     block_rows: int = DEFAULT_BLOCK_ROWS, volume_rsi: bool = False,
-                    order: str = "bar_time") -> DataFrame:
+                    order: str = "bar_time", frame_method: str = "sliding") -> DataFrame:
     """Indicators of numbered series rows, in the feature table's column order."""
     carry = [c for c in BAR_CARRY if c != order]
     feats = add_indicators(numbered, ["symbol"], periods=periods, return_rows=return_rows,
-                           horizon=horizon, block_rows=block_rows, volume_rsi=volume_rsi)
+                           horizon=horizon, block_rows=block_rows, volume_rsi=volume_rsi,
+                           frame_method=frame_method)
     names = feature_columns_for(periods, volume_rsi)
     head = ["symbol", order] + (["trade_date"] if "trade_date" in carry else [])
     return feats.select(*head, "position", *[c for c in carry if c != "trade_date"],

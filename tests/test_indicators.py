@@ -21,11 +21,12 @@ def series(spark, prices, volumes, symbol="AAA", gap_days=3):
     return spark.createDataFrame(rows, "symbol string, trade_date date, adj_close double, volume bigint")
 
 
-def features(df, periods=(3,), block_rows=16384):
+def features(df, periods=(3,), block_rows=16384, frame_method="sliding"):
     df = df.withColumns({"open": F.lit(1.0), "high": F.lit(1.0), "low": F.lit(1.0),
                          "close": F.lit(1.0)})
     return I.feature_table(df, periods=periods, order="trade_date", block_rows=block_rows,
-                           granule=F.floor(F.unix_date("trade_date") / 7))
+                           granule=F.floor(F.unix_date("trade_date") / 7),
+                           frame_method=frame_method)
 
 
 def rows_of(df, cols):
@@ -85,9 +86,10 @@ def test_rsi_bounds_and_blocks_match_whole_series(spark):
     whole = features(df, periods=(3, 14, 50), block_rows=100000).orderBy("symbol", "position")
     cols = whole.columns
     a = whole.collect()
-    for block_rows in (7, 50, 64, 333):
-        b = features(df, periods=(3, 14, 50), block_rows=block_rows).orderBy(
-            "symbol", "position").collect()
+    for block_rows, method in ((7, "sliding"), (50, "sliding"), (64, "running"),
+                               (333, "sliding"), (100000, "running")):
+        b = features(df, periods=(3, 14, 50), block_rows=block_rows,
+                     frame_method=method).orderBy("symbol", "position").collect()
         assert len(a) == len(b)
         for ra, rb in zip(a, b):
             for c in cols:
