@@ -73,30 +73,33 @@ def split_models(models: DataFrame) -> tuple[list[dict], DataFrame]:
     return valid, report
 
 
-def _model_score(model: dict, spread: dict[tuple, tuple[Column, Column]]) -> Column:
-    """struct(model_id, probability, prediction) of one model, NULL if it can't score."""
+def _model_margin(model: dict, spread: dict[tuple, tuple[Column, Column]]) -> Column:
+    """w.x + bias of one model, with x row-scaled when the model asks for it."""
     feats = tuple(model["features"])
     values = [col(c) for c in feats]
-    weights = [float(w) for w in model["weights"]]
-    ok = F.lit(True)
     if model["scaling"] == "row_zscore":
         mu, sd = spread[feats]
         values = [F.try_divide(v - mu, sd) for v in values]
-        ok = (sd > 0) & ~is_missing(sd)
-    z = dot(values, weights) + F.lit(float(model["bias"] or 0.0))
-    p = sigmoid(z)
-    score = F.struct(F.lit(int(model["model_id"])).cast("long").alias("model_id"),
-                     p.alias("probability"),
-                     (p > F.lit(float(model["threshold"]))).cast("int").alias("prediction"))
-    return F.when(ok, score)
+    weights = [float(w) for w in model["weights"]]
+    return dot(values, weights) + F.lit(float(model["bias"] or 0.0))
+
+
+def _model_usable(model: dict, spread: dict[tuple, tuple[Column, Column]]) -> Column:
+    """A row-scaled model can't score a row whose features have zero spread."""
+    if model["scaling"] != "row_zscore":
+        return F.lit(True)
+    _, sd = spread[tuple(model["features"])]
+    return (sd > 0) & ~is_missing(sd)
 
 
 def stored_model_scores(scorable: DataFrame, models: Sequence[dict],
                         keys: Sequence[str] = ("symbol", "bar_time")) -> DataFrame:
     """Every valid model applied to every scorable row, in one scan of the rows.
 
-    The row mean and deviation are computed once per distinct feature list; each
-    model adds one struct to an array that is exploded into output rows.
+    Computed in stages so every expression is evaluated once per row: the row
+    mean and deviation per distinct feature list, then each model's margin,
+    then its probability. Each model then adds one struct to an array, which is
+    exploded into output rows.
     """
     keys = list(keys)
     if not models:
@@ -104,14 +107,25 @@ def stored_model_scores(scorable: DataFrame, models: Sequence[dict],
             [], "model_id bigint, symbol string, bar_time timestamp, probability double, "
                 "prediction int")
     lists = sorted({tuple(m["features"]) for m in models if m["scaling"] == "row_zscore"})
-    df = scorable
+    needed = sorted({c for m in models for c in m["features"]})
+    df = scorable.select(*keys, *[col(c) for c in needed])
     spread: dict[tuple, tuple[Column, Column]] = {}
     for i, feats in enumerate(lists):
         vs = [col(c) for c in feats]
         df = df.withColumn(f"_mu{i}", row_mean(vs))
         df = df.withColumn(f"_sd{i}", row_std(vs, F.col(f"_mu{i}")))
         spread[feats] = (F.col(f"_mu{i}"), F.col(f"_sd{i}"))
-    scores = F.array_compact(F.array(*[_model_score(m, spread) for m in models]))
+    stats = [f"_mu{i}" for i in range(len(lists))] + [f"_sd{i}" for i in range(len(lists))]
+    df = df.select(*keys, *stats, *[_model_margin(m, spread).alias(f"_z{j}")
+                                    for j, m in enumerate(models)])
+    df = df.select(*keys, *stats, *[sigmoid(F.col(f"_z{j}")).alias(f"_p{j}")
+                                    for j in range(len(models))])
+    scores = F.array_compact(F.array(*[
+        F.when(_model_usable(m, spread), F.struct(
+            F.lit(int(m["model_id"])).cast("long").alias("model_id"),
+            F.col(f"_p{j}").alias("probability"),
+            (F.col(f"_p{j}") > F.lit(float(m["threshold"]))).cast("int").alias("prediction")))
+        for j, m in enumerate(models)]))
     out = df.select(*keys, F.explode(scores).alias("_s"))
     return out.select("_s.model_id", *keys, "_s.probability", "_s.prediction")
 

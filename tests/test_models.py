@@ -147,3 +147,35 @@ def test_lbfgs_reaches_the_optimum(spark):
     p = 1 / (1 + np.exp(-(x @ beta)))
     best = float(np.mean(-y * np.log(p) - (1 - y) * np.log(1 - p)))
     assert ev.cost == pytest.approx(best, rel=1e-6)
+
+
+def test_stored_model_scores_match_numpy(spark):
+    import datetime as dt
+    feats = ["5d_close_pct", "1d_volume_pct", "ma200_Adj_Close"]
+    rows = [("A", dt.datetime(2020, 1, d), 0.1 * d, -0.2 + d / 10, 1.0 + d / 100) for d in range(1, 8)]
+    rows.append(("B", dt.datetime(2020, 1, 9), 0.5, 0.5, 0.5))  # zero spread
+    df = spark.createDataFrame(rows, "symbol string, bar_time timestamp, `5d_close_pct` double, "
+                                     "`1d_volume_pct` double, `ma200_Adj_Close` double")
+    # Made-up stored models.
+    models = [
+        {"model_id": 1, "features": feats, "weights": [0.5, -1.0, 2.0], "bias": 0.3,
+         "threshold": 0.5, "scaling": "row_zscore"},
+        {"model_id": 2, "features": feats[:2], "weights": [3.0, 1.0], "bias": None,
+         "threshold": 0.6, "scaling": "none"},
+    ]
+    got = {(r["model_id"], r["symbol"], r["bar_time"]): (r["probability"], r["prediction"])
+           for r in S.stored_model_scores(df, models).collect()}
+    want = {}
+    for sym, t, *x in rows:
+        for m in models:
+            v = np.array([x[feats.index(f)] for f in m["features"]])
+            if m["scaling"] == "row_zscore":
+                if v.std() == 0:
+                    continue
+                v = (v - v.mean()) / v.std()
+            p = 1 / (1 + math.exp(-(v @ np.array(m["weights"]) + (m["bias"] or 0.0))))
+            want[(m["model_id"], sym, t)] = (p, int(p > m["threshold"]))
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == pytest.approx(want[k][0], rel=1e-12)
+        assert got[k][1] == want[k][1]
