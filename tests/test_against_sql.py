@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsignal import jobs
 from barsignal.operators import bars as B
 from barsignal.operators import bars_sql, dataset_sql, indicators_sql
-from barsignal.plans import scoring_sql
+from barsignal.plans import logistic_sql, scoring_sql
 from barsignal.session import read_table
 from frames import assert_frames_match, duck, spark_pdf
 
@@ -25,8 +25,9 @@ CASES = [
     ("series_catalog", jobs.series_catalog, dataset_sql.SERIES_CATALOG_SQL),
     ("per_symbol_metrics", jobs.per_symbol_metrics, scoring_sql.PER_SYMBOL_METRICS_SQL),
     ("logloss_gradient", jobs.logloss_gradient, scoring_sql.LOGLOSS_GRADIENT_SQL),
+    ("logreg_l2", jobs.logreg_l2, logistic_sql.LOGREG_L2_SQL),
 ]
-KEYS = ["symbol", "bar_time", "split", "label"]
+KEYS = ["symbol", "bar_time", "split", "label", "term"]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
