@@ -15,7 +15,7 @@ chosen AS (
              ORDER BY revision DESC, published_at DESC, bar_id DESC) AS rk
     FROM bars) WHERE rk = 1
 ),
-judged AS (
+validated AS (
   SELECT *, CASE
       WHEN adj_close IS NULL OR isnan(adj_close) OR adj_close <= 0 THEN 'bad_adj_close'
       WHEN volume IS NULL OR volume < 0 THEN 'bad_volume' END AS reason
@@ -24,14 +24,14 @@ judged AS (
 clean AS (
   SELECT symbol, bar_time, trade_date, bar_seconds, open, high, low, close, adj_close,
          volume, source, revision, published_at, bar_id
-  FROM judged WHERE reason IS NULL
+  FROM validated WHERE reason IS NULL
 )
 """
 
 CLEAN_BARS_SQL = "WITH " + CHOSEN_BARS_CTE + "SELECT * FROM clean"
 
 BAR_QUARANTINE_SQL = ("WITH " + CHOSEN_BARS_CTE +
-                      "SELECT bar_id, symbol, bar_time, reason FROM judged WHERE reason IS NOT NULL")
+                      "SELECT bar_id, symbol, bar_time, reason FROM validated WHERE reason IS NOT NULL")
 
 BAR_QUALITY_REPORT_SQL = "WITH " + CHOSEN_BARS_CTE + r""",
 raw AS (
@@ -49,7 +49,7 @@ fate AS (
   SELECT symbol, CAST(count(*) AS BIGINT) AS bars,
          CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS kept,
          CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS quarantined
-  FROM judged GROUP BY 1
+  FROM validated GROUP BY 1
 )
 SELECT r.symbol, row_count, records, spellings, corrections,
        coalesce(bars, 0) AS bars, coalesce(kept, 0) AS kept,
