@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.llm import packing, sharding, simhash
+from barsignal.llm import packing, sharding, simhash, toxicity
 from barsignal.llm.rows import table
 from barsignal.session import new_work_dir
 
@@ -35,3 +35,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "documents"), tokenizer_file(packing.TOKENIZER_FILE),
         new_work_dir(spark, "packing")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, learnt from two thirds of the labelled ones."""
+    labels = table(spark, tables_dir, "labels").filter(~toxicity.held_out())
+    found = toxicity.score(table(spark, tables_dir, "documents"), labels)
+    return found.select("doc_id", toxicity.held_out().alias("held_out"), "score",
+                        (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
