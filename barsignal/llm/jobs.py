@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.llm import packing, sharding, simhash, toxicity
+from barsignal.llm import decontamination, packing, personal_data, sharding, simhash, toxicity
 from barsignal.llm.rows import table
 from barsignal.session import new_work_dir
 
@@ -43,3 +43,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = toxicity.score(table(spark, tables_dir, "documents"), labels)
     return found.select("doc_id", toxicity.held_out().alias("held_out"), "score",
                         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that repeats or paraphrases a benchmark item, with that item."""
+    return decontamination.find(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"),
+                                new_work_dir(spark, "leaks"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the plain spans, and all spans."""
+    found = personal_data.find(table(spark, tables_dir, "documents"))
+    plain = F.filter("spans", lambda s: s["plain"])
+    counts = [F.size(F.filter("plain", personal_data.of_kind(kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.withColumn("plain", plain).select(
+        "doc_id", *counts, F.sha2(personal_data.listed(F.col("plain")), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"))
