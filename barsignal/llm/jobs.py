@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignal.llm import decontamination, packing, personal_data, sharding, simhash, toxicity
+from barsignal.llm import (
+    decontamination, packing, personal_data, sharding, simhash, spot_signatures, token_counts, toxicity,
+    url_filter, warc,
+)
 from barsignal.llm.rows import table
 from barsignal.session import new_work_dir
 
@@ -60,3 +63,24 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("plain", plain).select(
         "doc_id", *counts, F.sha2(personal_data.listed(F.col("plain")), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back by their index."""
+    return warc.round_trip(table(spark, tables_dir, "pages"), new_work_dir(spark, "warc")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of greedy word pieces of every document."""
+    return token_counts.token_counts(table(spark, tables_dir, "documents"), tokenizer_file(packing.TOKENIZER_FILE))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_filter.judge(table(spark, tables_dir, "pages"))
+
+
+def spot_signature_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how it stands up to an edit."""
+    return spot_signatures.edit_resistance(table(spark, tables_dir, "documents"))
