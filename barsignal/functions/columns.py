@@ -22,10 +22,6 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def nan_to_null(c: Column) -> Column:
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double; NULL for a NULL input or a zero divisor, never an error."""
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -88,9 +84,15 @@ def row_mean(values: Sequence[Column]) -> Column:
 
 
 def row_std(values: Sequence[Column], mean: Column) -> Column:
-    """Population standard deviation of one row's values around ``mean``."""
+    """Population standard deviation of one row's values around ``mean``.
+
+    Exactly 0 for equal values, whose mean may be rounded away from them.
+    """
+    if len(values) == 1:
+        return F.when(values[0].isNotNull(), F.lit(0.0))
     sq = [(v - mean) * (v - mean) for v in values]
-    return F.sqrt(sum(sq[1:], sq[0]) / F.lit(float(len(values))))
+    spread = F.sqrt(sum(sq[1:], sq[0]) / F.lit(float(len(values))))
+    return F.when((F.greatest(*values) == F.least(*values)) & spread.isNotNull(), F.lit(0.0)).otherwise(spread)
 
 
 def scaled_array(values: Sequence[Column], mean: Column, sd: Column) -> Column:

@@ -52,8 +52,9 @@ def bar_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge monthly arrival batches into a stored clean table; the final table."""
     ws = Workspace(spark, tables_dir, job="bar_upsert_merge")
     store = BS.BarStore(spark, ws.path("bar_store"))
-    for batch_id, batch in BS.arrival_batches(ws.table("bars"), "month"):
-        store.upsert(batch, batch_id)
+    arrivals = ws.write("arrivals", BS.by_arrival(ws.table("bars")), [BS.ARRIVAL])
+    for batch_id, batch, months in BS.arrival_batches(arrivals):
+        store.upsert(batch, batch_id, months)
     ws.write("bar_store_quarantine", store.quarantine())
     return store.clean()
 
@@ -72,43 +73,49 @@ def _features(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     return ws.features()
 
 
+def _feature_plan(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The feature table as a plan, so that a job computes only the columns it selects."""
+    ws = Workspace(spark, tables_dir, job=job)
+    return I.feature_table(ws.clean(), block_rows=ws.block_rows)
+
+
 def indicator_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full feature table of every clean bar, written."""
     return _features(spark, tables_dir, "indicator_bank")
 
 
 def price_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "price_return").select(
+    return _feature_plan(spark, tables_dir, "price_return").select(
         "symbol", "bar_time", col(PRICE_RETURN))
 
 
 def volume_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "volume_change").select(
+    return _feature_plan(spark, tables_dir, "volume_change").select(
         "symbol", "bar_time", col(VOLUME_CHANGE))
 
 
 def forward_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "forward_return").select(
+    return _feature_plan(spark, tables_dir, "forward_return").select(
         "symbol", "bar_time", col(FORWARD_RETURN))
 
 
 def direction_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "direction_label").select(
+    return _feature_plan(spark, tables_dir, "direction_label").select(
         "symbol", "bar_time", col(FORWARD_RETURN), LABEL)
 
 
 def ma_ratio_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "ma_ratio_price").select(
+    return _feature_plan(spark, tables_dir, "ma_ratio_price").select(
         "symbol", "bar_time", *[col(ma_price(n)) for n in PERIODS])
 
 
 def ma_ratio_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "ma_ratio_volume").select(
+    return _feature_plan(spark, tables_dir, "ma_ratio_volume").select(
         "symbol", "bar_time", *[col(ma_volume(n)) for n in PERIODS])
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "rsi").select(
+    return _feature_plan(spark, tables_dir, "rsi").select(
         "symbol", "bar_time", *[col(rsi_price(n)) for n in PERIODS])
 
 
@@ -129,7 +136,7 @@ def rsi_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warmup_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.warmup_trim(_features(spark, tables_dir, "warmup_trim"))
+    return D.warmup_trim(_feature_plan(spark, tables_dir, "warmup_trim"))
 
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,7 +316,8 @@ def buy_sell_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def buy_sell_one_series(spark: SparkSession, tables_dir: str, symbol: str = "QIDX") -> DataFrame:
     """The whole job on one instrument's clean bars alone."""
     ws = Workspace(spark, tables_dir, job="buy_sell_one_series")
-    clean = ws.clean().filter(F.col("symbol") == F.lit(symbol))
+    own = ws.table("bars").filter(B.normalise_symbol(F.col("symbol")) == F.lit(symbol))
+    clean = B.clean_from_chosen(ws.chosen(own))
     return SG.buy_sell_signals(ws, clean=clean, tag="_one").predictions
 
 

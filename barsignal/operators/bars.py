@@ -67,19 +67,6 @@ def quarantined_bars(bars: DataFrame) -> DataFrame:
     return quarantine_from_chosen(choose_bars(bars))
 
 
-def write_chosen(chosen: DataFrame, path: str) -> None:
-    """Write clean and quarantined bars in one pass, as two partitions of one table."""
-    chosen.write.mode("overwrite").partitionBy("status").parquet(path)
-
-
-def read_clean(spark, path: str) -> DataFrame:
-    return clean_from_chosen(spark.read.parquet(path))
-
-
-def read_quarantine(spark, path: str) -> DataFrame:
-    return quarantine_from_chosen(spark.read.parquet(path))
-
-
 def quality_report(bars: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per symbol: how dirty the raw deliveries are, and what cleaning kept.
 

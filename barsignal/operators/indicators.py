@@ -88,9 +88,29 @@ def add_indicators(
     if volume_rsi:
         inputs.update({"gv": F.col("_gain_v"), "lv": F.col("_loss_v")})
     if frame_method == "sliding":
+        # A long frame that a shorter period divides is put together from that
+        # period's sums and counts some rows back, instead of adding every row again.
+        part_of = {n: max((p for p in periods if p < n and n % p == 0), default=n) for n in periods}
+        shared = {p for n, p in part_of.items() if p < n}
+        part_of |= {p: p for p in shared}
+        sums = {}
+        for p in shared:
+            frame = w.rowsBetween(-(p - 1), 0)
+            for k, x in inputs.items():
+                sums[f"_s_{k}_{p}"] = F.coalesce(F.sum(x).over(frame), F.lit(0.0))
+                sums[f"_c_{k}_{p}"] = F.count(x).over(frame)
+        df = df.withColumns(sums)
+        helpers_extra = list(sums)
+
         def mean(k: str, n: int) -> Column:
-            return F.avg(inputs[k]).over(w.rowsBetween(-(n - 1), 0))
-        helpers_extra: list[str] = []
+            p = part_of[n]
+            if p not in shared:
+                return F.avg(inputs[k]).over(w.rowsBetween(-(n - 1), 0))
+            total, count = F.col(f"_s_{k}_{p}"), F.col(f"_c_{k}_{p}")
+            for back in range(p, n, p):
+                total = total + F.coalesce(F.lag(f"_s_{k}_{p}", back).over(w), F.lit(0.0))
+                count = count + F.coalesce(F.lag(f"_c_{k}_{p}", back).over(w), F.lit(0))
+            return F.try_divide(total, count.cast("double"))
     elif frame_method == "running":
         # Mean over the last n rows as (S_t - S_{t-n}) / (C_t - C_{t-n}), with S
         # and C the running sum and count of non-NULL values in the block: O(1)
