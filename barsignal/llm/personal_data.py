@@ -42,7 +42,7 @@ SPELLED_PART = re.compile(rf"\b(?:plus|{_DOT_WORD}|{_DIGIT})\b", re.I)
 
 _AT_BOXED = r"\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*"
 _AT_BARE = r"\s+(?:at|arroba)\s+"
-_DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|\s+{_DOT_WORD}\s+)"
+_DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|\s+(?:dot|punkt|punto)\s+)"  # a bare "point" is an ordinary word
 _LABEL = "[A-Za-z0-9-]+"
 HIDDEN_DOMAIN = re.compile(
     rf"(?:{_AT_BOXED}{_LABEL}(?:(?:{_DOT}|\.){_LABEL})+|(?:{_AT_BARE}|@){_LABEL}(?:{_DOT}{_LABEL})+)", re.I)
