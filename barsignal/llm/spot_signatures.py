@@ -3,7 +3,7 @@
 A signature is a common word and the chain of content words that follow it. Such chains
 sit all over running text but hardly in menus and boilerplate, and an edit changes only
 those that it touches. A fingerprint is the set of a text's signatures; fingerprints are
-compared by their Jaccard similarity.
+compared by their Jaccard similarity, one by one or all with all.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignal.llm.rows import shuffle_partitions
+from barsignal.llm.rows import shuffle_partitions, stored
 
 WORD = re.compile(r"[^\W_]+")
 CHAIN_WORDS = 3
@@ -32,6 +32,8 @@ el los las del es por una y""".split()
 #: After so many words without an anchor, one word in four (by its hash) serves as one.
 ANCHOR_GAP = 12
 FEW_CHAINS = 4
+#: Texts whose signature sets are at least so similar count as near copies.
+NEAR_COPY = 0.8
 
 _ANCHOR_CODES = np.array(sorted(crc32(w.encode()) for w in ANCHORS), dtype=np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -72,6 +74,55 @@ def as_text(found: np.ndarray) -> str:
     return base64.b64encode(found.astype("<u4").tobytes()).decode()
 
 
+def _rare_signatures(classes: DataFrame, least: float) -> DataFrame:
+    """The rarest signatures of each set, as many as two sets of the wanted likeness can't both miss."""
+    each = classes.select("class_id", "n", F.explode("signatures").alias("signature"))
+    counts = each.groupBy("signature").agg(F.count(F.lit(1)).alias("count"))
+    ranked = each.join(counts, "signature").groupBy("class_id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("rarest"))
+    needed = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
+    return ranked.select("class_id", "n", F.posexplode(F.slice("rarest", F.lit(1), needed)).alias("at", "rare")).select(
+        "class_id", "n", "at", "rare.signature",
+        F.floor(F.log("n") / -np.log(least) + 1e-9).alias("band"))
+
+
+def near_copies(docs: DataFrame, work_dir: str, least: float = NEAR_COPY) -> tuple[DataFrame, DataFrame]:
+    """All near copies by exact Jaccard similarity of signature sets, ``least`` or more.
+
+    Returns two tables. The first has a row per document: ``doc_id`` and ``class_id``, the
+    smallest id with the same fingerprint. The second links classes: ``class_id``,
+    ``other_id`` and ``likeness``, each pair once. A null text is empty; documents without
+    an id are left out; an empty table gives two empty ones.
+
+    Sets are dealt into bands of length, so that only neighbouring bands can hold similar
+    sets, and meet where they share one of their rarest signatures. Pairs that could not
+    reach the likeness even if all later signatures agreed are dropped before the comparison.
+    """
+    @F.pandas_udf("array<long>")
+    def sets(texts: pd.Series) -> pd.Series:
+        return pd.Series([signatures(t).astype(np.int64) for t in texts], dtype=object)
+
+    found = docs.filter("doc_id is not null").select("doc_id", sets("text").alias("signatures"))
+    found = stored(found.withColumn("print", F.sha2(F.array_join(F.col("signatures").cast("array<string>"), ","), 256)),
+                   f"{work_dir}/signatures")
+    classes = stored(found.groupBy("print").agg(F.min("doc_id").alias("class_id"), F.first("signatures").alias("signatures"))
+                     .withColumn("n", F.size("signatures")), f"{work_dir}/classes")
+    rare = stored(_rare_signatures(classes, least), f"{work_dir}/rare")
+    longer = rare.select("signature", F.col("class_id").alias("other_id"), F.col("n").alias("m"), F.col("at").alias("to"),
+                         F.explode(F.array("band", F.col("band") - 1)).alias("band"))
+    reachable = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("to")) + F.least("at", "to")
+    pairs = (rare.join(longer, ["signature", "band"])
+             .filter("n < m or (n = m and class_id < other_id)").filter(F.col("n") >= F.col("m") * least - 1e-9)
+             .filter(reachable * (1 + least) >= (F.col("n") + F.col("m")) * least - 1e-9)
+             .select("class_id", "other_id").distinct())
+    other = classes.select(F.col("class_id").alias("other_id"), F.col("signatures").alias("others"))
+    shared = F.size(F.array_intersect("signatures", "others"))
+    links = (pairs.join(classes.select("class_id", "signatures"), "class_id").join(other, "other_id")
+             .select("class_id", "other_id", (shared / (F.size("signatures") + F.size("others") - shared)).alias("likeness"))
+             .filter(F.col("likeness") >= least - 1e-9))
+    return found.select("doc_id", "print").join(classes.select("print", "class_id"), "print").drop("print"), links
+
+
 def _with_following(docs: DataFrame) -> DataFrame:
     """Documents dealt into ranges of ``doc_id``, each closed by the first one of the next range.
 
@@ -87,7 +138,7 @@ def _with_following(docs: DataFrame) -> DataFrame:
     closed = (docs.join(F.broadcast(closing), "doc_id").dropDuplicates(["doc_id"])
               .select("doc_id", "text", F.col("closes").alias("range"), F.lit(True).alias("closing")))
     return (docs.select("doc_id", "text", "range", F.lit(False).alias("closing")).unionByName(closed)
-            .repartition(parts, "range").sortWithinPartitions("range", "closing", "doc_id"))
+            .repartitionById(parts, F.col("range").cast("int")).sortWithinPartitions("range", "closing", "doc_id"))
 
 
 def edit_resistance(docs: DataFrame) -> DataFrame:

@@ -117,3 +117,29 @@ def test_edit_resistance_of_one_and_of_no_document(spark):
     one = spark.createDataFrame([(1, "only one text here", "")], DOCS)
     assert spot_signatures.edit_resistance(one).count() == 1
     assert spot_signatures.edit_resistance(one.limit(0)).count() == 0
+
+
+def test_near_copies_equal_comparing_all_with_all(spark):
+    rng = np.random.default_rng(4)
+    plain = ["the", "of", "and", *("".join(rng.choice(list("abcdefgh"), 4)) for _ in range(300))]
+    texts = [" ".join(rng.choice(plain, n, p=[0.1, 0.1, 0.1, *[0.7 / 300] * 300])) for n in (3, 9, 40, 90, 200, 400)]
+    for text in texts * 10:
+        words = text.split()
+        for at in rng.integers(0, len(words), rng.integers(0, 1 + len(words) // 80)):
+            words[at] = rng.choice(plain)
+        texts.append(" ".join(words))
+    rows = list(enumerate([*texts, None, "", " ... ", texts[3]])) + [(None, texts[0]), (2, texts[2])]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], DOCS)
+    members, links = spot_signatures.near_copies(docs, new_work_dir(spark, "test"))
+
+    sets = {i: spot_signatures.signatures(t) for i, t in rows if i is not None}
+    own = {i: min(j for j in sets if np.array_equal(sets[i], sets[j])) for i in sets}
+    assert sorted(tuple(r) for r in members.collect()) == sorted((i, own[i]) for i, _ in rows if i is not None)
+    classes = sorted(set(own.values()))
+    near = {(a, b): spot_signatures.likeness(sets[a], sets[b]) for a in classes for b in classes if a < b}
+    near = {pair: x for pair, x in near.items() if x >= spot_signatures.NEAR_COPY}
+    found = {tuple(sorted(r[:2])): r[2] for r in links.collect()}
+    assert len(near) > 20 and found == near and links.count() == len(near)
+
+    members, links = spot_signatures.near_copies(docs.limit(0), new_work_dir(spark, "test"))
+    assert members.count() == links.count() == 0
