@@ -78,38 +78,44 @@ def indicator_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir, "indicator_bank")
 
 
+def _feature_plan(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The feature table as a plan, so that a job computes only the columns it selects."""
+    ws = Workspace(spark, tables_dir, job=job)
+    return I.feature_table(ws.clean(), block_rows=ws.block_rows)
+
+
 def price_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "price_return").select(
+    return _feature_plan(spark, tables_dir, "price_return").select(
         "symbol", "bar_time", col(PRICE_RETURN))
 
 
 def volume_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "volume_change").select(
+    return _feature_plan(spark, tables_dir, "volume_change").select(
         "symbol", "bar_time", col(VOLUME_CHANGE))
 
 
 def forward_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "forward_return").select(
+    return _feature_plan(spark, tables_dir, "forward_return").select(
         "symbol", "bar_time", col(FORWARD_RETURN))
 
 
 def direction_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "direction_label").select(
+    return _feature_plan(spark, tables_dir, "direction_label").select(
         "symbol", "bar_time", col(FORWARD_RETURN), LABEL)
 
 
 def ma_ratio_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "ma_ratio_price").select(
+    return _feature_plan(spark, tables_dir, "ma_ratio_price").select(
         "symbol", "bar_time", *[col(ma_price(n)) for n in PERIODS])
 
 
 def ma_ratio_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "ma_ratio_volume").select(
+    return _feature_plan(spark, tables_dir, "ma_ratio_volume").select(
         "symbol", "bar_time", *[col(ma_volume(n)) for n in PERIODS])
 
 
 def rsi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir, "rsi").select(
+    return _feature_plan(spark, tables_dir, "rsi").select(
         "symbol", "bar_time", *[col(rsi_price(n)) for n in PERIODS])
 
 
@@ -130,7 +136,7 @@ def rsi_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warmup_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.warmup_trim(_features(spark, tables_dir, "warmup_trim"))
+    return D.warmup_trim(_feature_plan(spark, tables_dir, "warmup_trim"))
 
 
 def complete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,9 +185,7 @@ def feature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, tables_dir, job="series_catalog")
-    clean = ws.clean()
-    split = ws.split(ws.features())
-    return D.series_catalog(clean, split, ws.table("instruments"))
+    return D.series_catalog(ws.clean(), D.complete_rows(ws.features()), ws.table("instruments"))
 
 
 # ------------------------------------------------------------ gradients ----
@@ -280,17 +284,22 @@ def per_symbol_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.grouped_evaluation(_given_test(spark, tables_dir, "per_symbol_metrics"), ["symbol"])
 
 
+def _stored_model_scores(ws: Workspace) -> DataFrame:
+    valid, rejected = S.split_models(ws.table("models"))
+    ws.write("rejected_models", rejected)
+    return S.stored_model_scores(D.scorable_rows(ws.features()), valid)
+
+
 def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid stored model applied to every scorable bar; scores written."""
     ws = Workspace(spark, tables_dir, job="stored_model_scoring")
-    valid, rejected = S.split_models(ws.table("models"))
-    ws.write("rejected_models", rejected)
-    scorable = D.scorable_rows(ws.features())
-    return ws.write("scores", S.stored_model_scores(scorable, valid))
+    return ws.write("scores", _stored_model_scores(ws))
 
 
 def latest_signal_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.latest_signals(stored_model_scoring(spark, tables_dir))
+    """Each stored model's newest signal per symbol; older scores are never written."""
+    return S.latest_signals(_stored_model_scores(
+        Workspace(spark, tables_dir, job="latest_signal_per_symbol")))
 
 
 # ---------------------------------------------------------- whole jobs ----
@@ -357,12 +366,16 @@ def _csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_csv_lines")
 
 
+def _csv_prices(ws: Workspace) -> DataFrame:
+    """Price rows of the CSV lines, which are parsed once; rejected lines are written."""
+    parsed = ws.write("csv_parsed", PC.parse_lines(ws.table("price_csv_lines")))
+    ws.write("csv_rejects", PC.rejected_lines(parsed))
+    return PC.price_rows(parsed)
+
+
 def price_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed daily price rows of the vendor CSV lines; rejected lines are written."""
-    ws = Workspace(spark, tables_dir, job="price_csv_scan")
-    lines = ws.table("price_csv_lines")
-    ws.write("csv_rejects", PC.price_csv_rejects(lines))
-    return PC.price_csv_scan(lines)
+    return _csv_prices(Workspace(spark, tables_dir, job="price_csv_scan"))
 
 
 def price_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,9 +389,7 @@ def csv_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_buy_sell_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job from vendor CSV exports to test-period predictions."""
     ws = Workspace(spark, tables_dir, job="csv_buy_sell_signals")
-    lines = ws.table("price_csv_lines")
-    ws.write("csv_rejects", PC.price_csv_rejects(lines))
-    daily = ws.write("csv_daily_series", PC.csv_daily_series(PC.price_csv_scan(lines)))
+    daily = ws.write("csv_daily_series", PC.csv_daily_series(_csv_prices(ws)))
     feats = ws.write("csv_features", I.feature_table(
         daily, order="trade_date", granule=PC.csv_granule(F.col("trade_date")),
         block_rows=ws.block_rows))

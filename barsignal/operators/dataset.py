@@ -146,16 +146,22 @@ def feature_quantiles(fm: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
             .select("feature", F.col("z.quantile").alias("quantile"), F.col("z.value").alias("value")))
 
 
-def series_catalog(clean: DataFrame, split: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One row per clean series: span, length, usable rows, split sizes, exchange."""
+def series_catalog(clean: DataFrame, usable: DataFrame, instruments: DataFrame,
+                   train_fraction: float = TRAIN_FRACTION) -> DataFrame:
+    """One row per clean series: span, length, usable rows, split sizes, exchange.
+
+    The split sizes follow from the number of usable rows alone: of rows 1..N, those
+    below ``train_fraction`` * N train.
+    """
+    frac = Fraction(train_fraction).limit_denominator(1_000_000)
     spans = clean.groupBy("symbol").agg(
         F.min("bar_time").alias("first_bar"), F.max("bar_time").alias("last_bar"),
         F.count(F.lit(1)).cast("long").alias("bars"),
         F.min("bar_seconds").alias("bar_seconds"))
-    sizes = split.groupBy("symbol").agg(
-        F.count(F.lit(1)).cast("long").alias("usable"),
-        F.count_if(F.col("split") == TRAIN).cast("long").alias("train_rows"),
-        F.count_if(F.col("split") == TEST).cast("long").alias("test_rows"))
+    sizes = usable.groupBy("symbol").agg(F.count(F.lit(1)).cast("long").alias("usable"))
+    sizes = sizes.withColumn("train_rows", F.expr(
+        f"(usable * {frac.numerator} - 1) div {frac.denominator}"))
+    sizes = sizes.withColumn("test_rows", F.col("usable") - F.col("train_rows"))
     venues = instruments.select("symbol", "exchange")
     out = spans.join(sizes, "symbol", "left").join(venues, "symbol", "left")
     return out.select(

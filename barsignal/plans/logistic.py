@@ -241,7 +241,7 @@ def gradient_frame(spark: SparkSession, ev: Evaluation) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
-               check_every: int = 5) -> DataFrame:
+               check_every: int = 5, data_key: str | None = None) -> DataFrame:
     """Train one model per value of ``key``; see ``_fit_by_key``.
 
     Constraint propagation is switched off while the epoch plans are built: the
@@ -250,14 +250,15 @@ def fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
     the number of features.
     """
     with sql_conf(examples.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
-        return _fit_by_key(examples, key, dim, configs, check_every)
+        return _fit_by_key(examples, key, dim, configs, check_every, data_key or key)
 
 
 def _fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
-                check_every: int = 5) -> DataFrame:
+                check_every: int, data_key: str) -> DataFrame:
     """Train one model per value of ``key``, all in the same epoch jobs.
 
-    ``examples`` has ``key``, ``label`` and ``features`` padded to ``dim``.
+    ``examples`` has ``data_key``, ``label`` and ``features`` padded to ``dim``. Models
+    whose configs name the same ``data_key`` train on the same examples.
     ``configs`` has one row per key with learning_rate, epochs, l2, pos_weight,
     neg_weight and bold_driver. Returns one row per key with the final weights,
     bias, epochs_run, stopped_early, last_cost and final_rate.
@@ -267,8 +268,9 @@ def _fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
     the plan never grows. Finished models are frozen, so checking for the end of
     training only every ``check_every`` epochs changes no result.
     """
+    keys = list(dict.fromkeys([key, data_key]))
     state = configs.select(
-        key, "learning_rate", "epochs", "l2",
+        *keys, "learning_rate", "epochs", "l2",
         F.coalesce("pos_weight", F.lit(1.0)).alias("pos_weight"),
         F.coalesce("neg_weight", F.lit(1.0)).alias("neg_weight"),
         "bold_driver",
@@ -277,7 +279,7 @@ def _fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
         F.array_repeat(F.lit(0.0), dim).alias("saved_w"), F.lit(0.0).alias("saved_b"),
         F.lit(0.0).alias("saved_cost"), F.lit(0).alias("ties"),
         F.lit(0).alias("epochs_run"), F.lit(False).alias("stopped_early"),
-        F.lit(None).cast("double").alias("last_cost"),
+        F.lit(None).cast("double").alias("last_cost"), F.lit(False).alias("diverged"),
         (F.col("epochs") < 1).alias("done"))
     state = state.checkpoint(eager=True)
     columns = state.columns
@@ -339,22 +341,23 @@ def _fit_by_key(examples: DataFrame, key: str, dim: int, configs: DataFrame,
         "epochs_run": pick({frozen: F.col("epochs_run")}, F.col("epochs_run") + 1),
         "stopped_early": pick({frozen: F.col("stopped_early")}, o == stopped),
         "last_cost": pick({frozen: F.col("last_cost")}, F.col("_cost")),
+        # Stays set: a later epoch may well have a finite cost again.
+        "diverged": F.col("diverged") | (F.col("_live") & (
+            F.isnan("_cost") | (F.abs("_cost") == F.lit(float("inf"))))),
         # A model whose key has no examples is finished without training.
         "done": (F.col("done") | F.col("_m").isNull() | (o == stopped)
                  | ((o != frozen) & (F.col("epochs_run") + 1 >= F.col("epochs")))),
     }
     final = [updates[c].alias(c) if c in updates else F.col(c) for c in columns]
-    non_finite = F.col("last_cost").isNotNull() & (
-        F.isnan("last_cost") | (F.abs("last_cost") == F.lit(float("inf"))))
 
     for epoch in range(int(max_epochs or 0)):
-        active = state.filter(~F.col("done")).select(key, "w", "b", "pos_weight", "neg_weight")
-        joined = examples.join(F.broadcast(active) if small else active, key)
+        active = state.filter(~F.col("done")).select(*keys, "w", "b", "pos_weight", "neg_weight")
+        joined = examples.join(F.broadcast(active) if small else active, data_key)
         grads = joined.select(*scored_cols).groupBy(key).agg(*grad_aggs)
         s = state.join(grads, key, "left").select(*columns, "_m", *stepped)
         state = s.select("*", outcome).select(*final).checkpoint(eager=True)
         if (epoch + 1) % check_every == 0 or epoch + 1 == max_epochs:
-            left, bad = state.agg(F.count_if(~F.col("done")), F.count_if(non_finite)).collect()[0]
+            left, bad = state.agg(F.count_if(~F.col("done")), F.count_if("diverged")).collect()[0]
             if bad:
                 raise ArithmeticError(f"cost is not finite by epoch {epoch}")
             if left == 0:

@@ -120,14 +120,17 @@ def per_symbol_models(ws: Workspace, examples: DataFrame,
                       "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
-def score_by_key(examples: DataFrame, models: DataFrame, key: str, dim: int) -> DataFrame:
-    """Probability of each example under its own key's model (weights, bias).
+def score_by_key(examples: DataFrame, models: DataFrame, key: str, dim: int,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Probability of each example under each model (weights, bias) of its key.
+
+    ``carry``: further columns of the models to keep.
 
     The model table has one small row per key and is broadcast; its row count
     is checked first, and a larger table is joined by a shuffle instead.
     """
     small = models.count() <= L.BROADCAST_MODELS
-    m = models.select(key, "weights", "bias")
+    m = models.select(key, *carry, "weights", "bias")
     joined = examples.join(F.broadcast(m) if small else m, key)
     x = [F.col("features").getItem(i) for i in range(dim)]
     w = [F.col("weights").getItem(i) for i in range(dim)]
@@ -149,13 +152,19 @@ def setting_problems(row: dict) -> str | None:
     return None
 
 
+def example_recipe(row: dict) -> tuple[int, int, float, tuple[str, ...], str]:
+    """What a setting's examples depend on."""
+    return (int(row["horizon_rows"]), int(row["warmup_rows"]), float(row["train_fraction"]),
+            tuple(row["features"]), row["scaling"])
+
+
 def hyperparameter_sweep(ws: Workspace, settings: DataFrame) -> DataFrame:
     """One model per valid setting, trained side by side and scored on its test rows.
 
     The settings table is a fixed list of configurations, so it is read on the
-    driver; each setting's examples are built from the shared feature table of
-    its horizon, padded to a common width and trained by ``fit_by_key`` in the
-    same epoch jobs.
+    driver. Settings that differ only in how they train share one set of examples,
+    built from the feature table of their horizon and padded to a common width.
+    ``fit_by_key`` trains all settings in the same epoch jobs.
     """
     rows = [r.asDict() for r in settings.collect()]
     rejected = [(r["setting_id"], why) for r in rows if (why := setting_problems(r))]
@@ -165,35 +174,35 @@ def hyperparameter_sweep(ws: Workspace, settings: DataFrame) -> DataFrame:
     if not valid:
         return ws.spark.createDataFrame([], SWEEP_SCHEMA)
     dim = max(len(r["features"]) for r in valid)
+    sets: dict[tuple, int] = {}
+    set_of = [sets.setdefault(example_recipe(r), len(sets)) for r in valid]
     parts = []
-    for r in valid:
-        feats = ws.features(int(r["horizon_rows"]))
-        usable = D.complete_rows(feats, int(r["warmup_rows"]))
-        split = D.chronological_split(usable, float(r["train_fraction"]), ws.block_rows)
-        ex = D.training_examples(split, r["features"], r["scaling"])
-        pad = dim - len(r["features"])
+    for (horizon, warmup, fraction, features, scaling), set_id in sets.items():
+        split = ws.split(ws.features(horizon), warmup, fraction)
+        ex = D.training_examples(split, features, scaling)
+        pad = dim - len(features)
         if pad:
             ex = ex.withColumn("features", F.concat("features", F.array_repeat(F.lit(0.0), pad)))
-        parts.append(ex.select(F.lit(int(r["setting_id"])).cast("long").alias("setting_id"),
-                               "split", "label", "features"))
+        parts.append(ex.select(F.lit(set_id).alias("set_id"), "split", "label", "features"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     examples = ws.write("sweep_examples", union, ["split"])
     configs = ws.spark.createDataFrame(
-        [(int(r["setting_id"]), float(r["learning_rate"]), int(r["epochs"]), float(r["l2"]),
+        [(int(r["setting_id"]), set_id, float(r["learning_rate"]), int(r["epochs"]), float(r["l2"]),
           r["pos_weight"], r["neg_weight"], bool(r["bold_driver"]), float(r["threshold"]))
-         for r in valid],
-        "setting_id bigint, learning_rate double, epochs int, l2 double, pos_weight double, "
+         for r, set_id in zip(valid, set_of)],
+        "setting_id bigint, set_id int, learning_rate double, epochs int, l2 double, pos_weight double, "
         "neg_weight double, bold_driver boolean, threshold double")
-    train = train_rows(examples).select("setting_id", "label", "features")
+    train = train_rows(examples).select("set_id", "label", "features")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        models = ws.write("sweep_models", L.fit_by_key(train, "setting_id", dim, configs))
+        models = ws.write("sweep_models", L.fit_by_key(
+            train, "setting_id", dim, configs, data_key="set_id"))
     finally:
         train.unpersist()
-    scored = score_by_key(test_rows(examples), models, "setting_id", dim)
-    scored = scored.join(F.broadcast(configs.select("setting_id", "threshold")), "setting_id")
+    chosen = models.join(configs.select("setting_id", "set_id", "threshold"), "setting_id")
+    scored = score_by_key(test_rows(examples), chosen, "set_id", dim, ["setting_id", "threshold"])
     scored = scored.withColumn("prediction",
                                (F.col("probability") > F.col("threshold")).cast("int"))
     ev = M.grouped_evaluation(scored, ["setting_id"])

@@ -98,17 +98,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return out.withColumn("blank", blank)
 
 
-def price_csv_scan(lines: DataFrame) -> DataFrame:
-    """Typed price rows of every well-formed data line."""
-    parsed = parse_lines(lines).filter(F.col("parsed") & ~F.col("blank"))
+def price_rows(parsed: DataFrame) -> DataFrame:
+    """The price rows among parsed lines."""
+    parsed = parsed.filter(F.col("parsed") & ~F.col("blank"))
     return parsed.select("file_name", "line_no", symbol_of(F.col("file_name")).alias("symbol"),
                          "trade_date", "open", "high", "low", "close", "adj_close", "volume")
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The non-blank lines among parsed ones that give no row."""
+    return (parsed.filter(~F.col("parsed") & ~F.col("blank"))
+            .select("file_name", "line_no", "line"))
+
+
+def price_csv_scan(lines: DataFrame) -> DataFrame:
+    """Typed price rows of every well-formed data line."""
+    return price_rows(parse_lines(lines))
+
+
 def price_csv_rejects(lines: DataFrame) -> DataFrame:
     """Non-blank data lines that give no row, with their original text."""
-    parsed = parse_lines(lines).filter(~F.col("parsed") & ~F.col("blank"))
-    return parsed.select("file_name", "line_no", "line")
+    return rejected_lines(parse_lines(lines))
 
 
 def csv_daily_series(scanned: DataFrame) -> DataFrame:

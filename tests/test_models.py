@@ -81,6 +81,43 @@ def test_bold_driver_stops_after_four_ties(spark):
     assert fit.final_rate == pytest.approx(0.5)
 
 
+def test_bold_driver_rates_and_dropped_steps(four, monkeypatch):
+    # Scripted costs with gradient 1: rise, tie, fall, rise, four ties.
+    costs = iter([0.69, 0.69, 0.60, 0.65, 0.65, 0.65, 0.65, 0.65])
+    monkeypatch.setattr(L, "evaluate", lambda *_: L.Evaluation(4, next(costs), [1.0], 0.0))
+    fit = L.fit(four, 1, L.TrainConfig(learning_rate=1.0, epochs=50, bold_driver=True))
+    assert [h["learning_rate"] for h in fit.history] == pytest.approx(
+        [1.0, 0.5, 0.5, 0.525, 0.2625, 0.2625, 0.2625, 0.2625])
+    assert [h["weights"][0] for h in fit.history] == pytest.approx(
+        [-1.0, -0.5, -1.0, -1.525, -1.2625, -1.525, -1.7875, -2.05])
+    assert fit.stopped_early and fit.final_rate == pytest.approx(0.2625)
+
+
+def test_settings_share_one_set_of_examples(spark, four):
+    cfg = spark.createDataFrame([(1, 7, 0.5, 4, 0.0, None, None, False),
+                                 (2, 7, 0.1, 6, 0.2, None, None, False)],
+                                "k int, data int, learning_rate double, epochs int, l2 double, "
+                                "pos_weight double, neg_weight double, bold_driver boolean")
+    out = L.fit_by_key(four.withColumn("data", F.lit(7)), "k", 2, cfg, data_key="data").collect()
+    want = {1: L.fit(four, 2, L.TrainConfig(learning_rate=0.5, epochs=4)),
+            2: L.fit(four, 2, L.TrainConfig(learning_rate=0.1, epochs=6, l2=0.2))}
+    assert sorted(r["k"] for r in out) == [1, 2]
+    for r in out:
+        assert list(r["weights"]) == pytest.approx(want[r["k"]].weights, rel=1e-9, abs=1e-12)
+        assert r["last_cost"] == pytest.approx(want[r["k"]].last_cost, rel=1e-12)
+
+
+def test_keyed_training_raises_when_a_cost_is_not_finite(spark):
+    # The first step overflows the weight.
+    rows = spark.createDataFrame([(1, 1, [1e200]), (1, 0, [-1e200])],
+                                 "k int, label int, features array<double>")
+    cfg = spark.createDataFrame([(1, 1e200, 9, 0.0, None, None, False)],
+                                "k int, learning_rate double, epochs int, l2 double, "
+                                "pos_weight double, neg_weight double, bold_driver boolean")
+    with pytest.raises(ArithmeticError):
+        L.fit_by_key(rows, "k", 1, cfg).collect()
+
+
 def test_keyed_training_equals_single_models(spark, four):
     both = four.withColumn("k", F.lit(1)).unionByName(
         four.withColumn("k", F.lit(2)).withColumn("label", 1 - F.col("label")))
@@ -123,6 +160,8 @@ def test_row_zscore_and_split(spark):
     assert list(out[0]["features"]) == pytest.approx(
         [-1.414214, -0.707107, 0.0, 0.707107, 1.414214], abs=1e-6)
     assert out[1]["features"] is None
+    tenths = spark.createDataFrame([(0.1, 0.1, 0.1)], "a double, b double, c double")
+    assert D.with_row_zscore(tenths, ["a", "b", "c"]).collect()[0]["features"] is None
     for n, train in ((10, 7), (11, 8), (1, 0)):
         rows = spark.createDataFrame([("S", p) for p in range(1, n + 1)], "symbol string, position long")
         split = D.chronological_split(rows, 0.8, block_rows=3).collect()
@@ -179,3 +218,19 @@ def test_stored_model_scores_match_numpy(spark):
     for k in want:
         assert got[k][0] == pytest.approx(want[k][0], rel=1e-12)
         assert got[k][1] == want[k][1]
+
+
+def test_latest_signal_is_the_newest_bars(spark):
+    scores = spark.createDataFrame(
+        [(1, "A", 1, 0.9, 1), (1, "A", 3, 0.2, 0), (1, "A", 2, 0.8, 1), (1, "B", 1, 0.7, 1), (2, "A", 2, 0.4, 0)],
+        "model_id long, symbol string, bar_time int, probability double, prediction int")
+    out = S.latest_signals(scores).collect()
+    assert sorted(map(tuple, out)) == [(1, "A", 3, 0.2, 0), (1, "B", 1, 0.7, 1), (2, "A", 2, 0.4, 0)]
+
+
+def test_quantiles_keep_the_rank_bound(spark):
+    fm = spark.range(1, 20_001).select(F.col("id").cast("double").alias("x"))
+    out = D.feature_quantiles(fm, ["x"], [0.01, 0.5, 0.99]).collect()
+    assert len(out) == 3
+    for r in out:
+        assert abs(r["value"] - r["quantile"] * 20_000) <= 3
