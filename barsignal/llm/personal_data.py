@@ -55,9 +55,6 @@ LOOK_ALIKES = dict(zip("аеорсухіјѕԁӏАВЕКМНОРСТХІЈЅοα
                        "aeopcyxijsdlABEKMHOPCTXIJSoaviABEZHIKMNOPTYX"))
 #: Soft hyphen, zero-width space and joiners, word joiner, byte-order mark.
 INVISIBLE = frozenset(map(chr, (0xAD, 0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)))
-NOT_ASCII = re.compile(r"[^\x00-\x7f]")
-#: Anything but the letters and signs of Western European texts.
-FOREIGN = re.compile(r"[^\x00-\xac\xae-\xff]")
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -114,8 +111,7 @@ class Aligned:
         return bool(parts)
 
 
-def _plain_character(match: re.Match) -> str:
-    char = match.group()
+def plain_character(char: str) -> str:
     if char in INVISIBLE:
         return ""
     if char.isdigit():
@@ -124,6 +120,11 @@ def _plain_character(match: re.Match) -> str:
     return folded if len(folded) == 1 and folded.isascii() else char
 
 
+#: Every character that may have a plain form. Most letters and signs of Western European
+#: texts have none; the no-break space and raised digits do.
+FOREIGN = re.compile("[^\x00-\xff]|[" + "".join(c for c in map(chr, range(0x80, 0x100)) if plain_character(c) != c) + "]")
+
+
 def _digits(match: re.Match) -> str:
     words = [w.lower() for w in SPELLED_PART.findall(match.group())]
     return "".join("+" if w == "plus" else DIGIT_OF.get(w, ".") for w in words)
@@ -136,9 +137,7 @@ def _domain(match: re.Match) -> str:
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that show only once the text is normalised, at their source positions."""
     aligned = Aligned(text)
-    changed = FOREIGN.search(text) is not None
-    if changed:
-        changed = aligned.rewrite(NOT_ASCII, _plain_character)
+    changed = aligned.rewrite(FOREIGN, lambda match: plain_character(match.group()))
     changed |= aligned.rewrite(SPELLED, _digits)
     changed |= aligned.rewrite(HIDDEN_DOMAIN, _domain)
     if not changed:
