@@ -40,14 +40,17 @@ _DOT_WORD = "(?:dot|punkt|point|punto)"
 SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_DIGIT}\b(?:[ ,-]+(?:{_DOT_WORD}[ -]+)?{_DIGIT}\b){{3,}}", re.I)
 SPELLED_PART = re.compile(rf"\b(?:plus|{_DOT_WORD}|{_DIGIT})\b", re.I)
 
-_AT_BOXED = r"\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*"
-_AT_BARE = r"\s+(?:at|arroba)\s+"
+_AT_BOXED = r"\s*[\[({<]\s*(?:at|arroba|arr?obase|@)\s*[\])}>]\s*"
+_AT_BARE = r"\s+(?:at|arroba|arr?obase)\s+"
+#: French for "@" and nothing else, so a bare "point" after it is a dot.
+_AT_FRENCH = r"(?:\s*[\[({<]\s*arr?obase\s*[\])}>]\s*|\s+arr?obase\s+)"
 _DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|\s+(?:dot|punkt|punto)\s+)"  # a bare "point" is an ordinary word
 _LABEL = "[A-Za-z0-9-]+"
 HIDDEN_DOMAIN = re.compile(
-    rf"(?:{_AT_BOXED}{_LABEL}(?:(?:{_DOT}|\.){_LABEL})+|(?:{_AT_BARE}|@){_LABEL}(?:{_DOT}{_LABEL})+)", re.I)
+    rf"(?:{_AT_FRENCH}{_LABEL}(?:(?:{_DOT}|\s+point\s+|\.){_LABEL})+"
+    rf"|{_AT_BOXED}{_LABEL}(?:(?:{_DOT}|\.){_LABEL})+|(?:{_AT_BARE}|@){_LABEL}(?:{_DOT}{_LABEL})+)", re.I)
 HIDDEN_AT = re.compile(rf"^(?:{_AT_BOXED}|{_AT_BARE}|@)", re.I)
-HIDDEN_DOT = re.compile(_DOT, re.I)
+HIDDEN_DOT = re.compile(rf"{_DOT}|\s+point\s+", re.I)
 HIDDEN_LOCAL_DOT = re.compile(rf"{_DOT}(?=[A-Za-z0-9._%+-]+@)", re.I)
 
 #: Cyrillic and Greek letters and the Latin letters that they look like.
