@@ -5,8 +5,9 @@ configurations to use, and how often, depends only on how many pieces have each
 length, so the program has one row per length whatever the corpus holds. It is
 solved by multiplicative weights: a length's price falls as its pieces are covered,
 and a knapsack dynamic program finds the configuration of the highest total price.
-Each one is used a whole number of times, as often as the pieces allow, so the
-solution needs no further repair. Spark then numbers the pieces of every length
+The prices and the lengths bound the number of sequences from below; rounds with smaller steps
+follow until the solution is close to that bound. Each configuration is used a whole
+number of times, so the solution needs no further repair. Spark then numbers the pieces of every length
 and looks up the sequence and place of each number.
 """
 
@@ -31,9 +32,12 @@ CAPACITY = 2048
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How strongly covered lengths lose value in the knapsack's prices.
-LEARNING_RATE = 0.3
+LEARNING_RATE = 1.0
 #: Share of the best price that a configuration may miss and still be used.
 TOLERANCE = 0.01
+#: Shares of a length's pieces that one round may use, tried in turn until the plan needs at
+#: most ``GAP`` more sequences than the lower bound.
+STEPS, GAP = (1.0, 0.1, 0.03), 0.01
 
 
 class TokenEncoder:
@@ -125,40 +129,78 @@ def best_fill(price: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np
     return value, taken
 
 
-def configurations(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
-    """Configurations (pieces by length) and how often to use each, covering ``counts`` exactly.
+def lower_bound(counts: np.ndarray) -> float:
+    """A number of sequences that no packing of ``counts`` can stay below.
+
+    The highest total over dual-feasible functions: weights by length that no full
+    sequence exceeds 1 in. They see what sizes alone don't, such as pieces of which only
+    two fit together.
+    """
+    capacity = len(counts) - 1
+    lengths, best = np.arange(capacity + 1), 0.0
+    for short in range(capacity // 2 + 1):
+        size = np.where(lengths > capacity - short, capacity, np.where(lengths < short, 0, lengths))
+        best = max(best, float(size @ counts / capacity))
+        for k in range(1, 25):
+            whole, rest = np.divmod((k + 1) * size, capacity)
+            best = max(best, float(np.where(rest == 0, size / capacity, whole / k) @ counts))
+    return best
+
+
+def covering(counts: np.ndarray, step: float) -> tuple[list[tuple[dict[int, int], int]], float]:
+    """Configurations that cover ``counts`` exactly, and a lower bound for any number of sequences.
 
     Each round prices the lengths, solves the knapsack once, and reads from it the best
     configuration around every length that is left. Those within ``TOLERANCE`` of the
-    round's best price are used as often as the pieces allow, the longest pieces first.
+    round's best price are used, the longest pieces first, until the share ``step`` of a
+    length's pieces is spent. Small steps keep all lengths covered evenly, so that none
+    runs out while others still need it beside them.
     """
     capacity = len(counts) - 1
-    left, plan = counts.astype(np.int64).copy(), []
+    left, plan, bound = counts.astype(np.int64).copy(), [], 0.0
     while left.any():
         lengths = np.flatnonzero(left)
         covered = 1 - left[lengths] / counts[lengths]
         price = lengths / capacity * np.exp(-LEARNING_RATE * covered)
         value, taken = best_fill(price, lengths, capacity)
-        remaining, before = dict(zip(lengths.tolist(), left[lengths].tolist())), len(plan)
-        ranked = sorted(zip(price + value[capacity - lengths], lengths.tolist()),
-                        key=lambda x: (x[0] < value[capacity] * (1 - TOLERANCE), -x[1]))
-        for total, length in ranked:
-            if total < value[capacity] * (1 - TOLERANCE):
-                break
+        # No sequence is worth more than the best configuration, so all pieces need so many.
+        bound = max(bound, float(price @ counts[lengths] / value[capacity]))
+        usable = dict(zip(lengths.tolist(), np.minimum(left, np.ceil(counts * step))[lengths].astype(int).tolist()))
+        good, before = price + value[capacity - lengths] >= value[capacity] * (1 - TOLERANCE), len(plan)
+        for length in lengths[good][::-1].tolist():
+            if not usable[length]:
+                continue
             found, room = {length: 1}, capacity - length
             while room > 0:
                 if piece := int(taken[room]):
                     found[piece] = found.get(piece, 0) + 1
                 room -= piece or 1
+            times = min(usable[p] // n for p, n in found.items())
             if len(plan) == before:  # the round's first one is cut to what is left, so a round never idles
-                found = {p: min(n, remaining[p]) for p, n in found.items()}
-            times = min(remaining[p] // n for p, n in found.items())
+                found = {p: min(n, int(left[p])) for p, n in found.items()}
+                times = max(1, min(usable[p] // n for p, n in found.items()))
             if times:
                 for piece, n in found.items():
-                    remaining[piece] -= n * times
+                    usable[piece] = max(0, usable[piece] - n * times)
+                    left[piece] -= n * times
                 plan.append((found, times))
-        left[lengths] = [remaining[x] for x in lengths.tolist()]
-    return plan
+    return plan, bound
+
+
+def configurations(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
+    """Configurations (pieces by length) and how often to use each, covering ``counts`` exactly.
+
+    The fewest sequences of all ``STEPS`` tried.
+    """
+    best, fewest, bound = [], float("inf"), lower_bound(counts)
+    for step in STEPS:
+        plan, least = covering(counts, step)
+        bound, sequences = max(bound, least), sum(times for _, times in plan)
+        if sequences < fewest:
+            best, fewest = plan, sequences
+        if fewest <= (1 + GAP) * bound + 1:
+            break
+    return best
 
 
 def slots(plan: list[tuple[dict[int, int], int]]) -> pd.DataFrame:

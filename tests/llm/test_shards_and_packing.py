@@ -76,6 +76,23 @@ def test_configurations_cover_every_piece_with_little_waste():
     assert sum(times for _, times in plan) <= 1.02 * (counts * np.arange(257)).sum() / 256 + 1
 
 
+def test_skewed_lengths_need_few_more_sequences_than_the_lower_bound():
+    three = np.zeros(2049, dtype=np.int64)
+    three[[1364, 684, 36]] = 1000, 1000, 19000  # best: 1364 beside 684, and 56 short ones together
+    hot = np.bincount(np.random.default_rng(3).integers(20, 257, 4000), minlength=257)
+    hot[90] += 3000
+    for counts, known in ((three, 1000 + 19000 / 56), (hot, np.inf)):
+        plan, bound = packing.configurations(counts), packing.lower_bound(counts)
+        covered = np.zeros_like(counts)
+        for found, times in plan:
+            assert sum(n * size for size, n in found.items()) < len(counts)
+            for size, n in found.items():
+                covered[size] += n * times
+        assert (covered == counts).all()
+        assert bound <= known + 1e-6
+        assert sum(times for _, times in plan) <= 1.015 * bound + 1
+
+
 def test_packed_documents_round_trip(spark, tokenizer_path):
     texts = ["one two three", None, "", "long text " * 400, "one two three", "x" * 300] * 5
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], DOCS)
