@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignal.llm import (
-    decontamination, packing, personal_data, sharding, simhash, spot_signatures, token_counts, toxicity,
-    url_filter, warc,
+    decontamination, packing, personal_data, secrets, sharding, simhash, spot_signatures, token_counts,
+    toxicity, url_filter, warc,
 )
 from barsignal.llm.rows import table
 from barsignal.session import new_work_dir
@@ -84,3 +84,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spot_signature_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document, and how it stands up to an edit."""
     return spot_signatures.edit_resistance(table(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those in a known form, and all spans."""
+    found = secrets.find(table(spark, tables_dir, "documents")).select("doc_id", "spans")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secrets.FORMS]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(F.filter("spans", lambda s: s["plain"])), 256).alias("base_sha256"),
+                        secrets.listed(F.col("spans")).alias("spans"))
