@@ -44,15 +44,16 @@ class TokenEncoder:
     """Token ids of whole texts under a byte-level BPE file.
 
     The tokenizer splits a run of white space by what follows it, which needs a slow
-    look-ahead. Texts without such runs give the same ids under the plain pattern.
+    look-ahead. Texts without such runs give the same ids under the plain pattern. Runs too
+    long for the look-ahead are left to the slower tokenizer of the file itself.
     """
 
-    RUN = re.compile(r"\s\s")
+    RUN, LONG_RUN = re.compile(r"\s\s"), re.compile(r"(?<!\s)\s{50000}")
     WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 
     def __init__(self, path: str):
         """``path``: a tokenizer file whose ids follow the order of its merges."""
-        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
         self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
         as_byte = {c: b for b, c in byte_characters().items()}
         ranks = {bytes(map(as_byte.__getitem__, token)): i
@@ -64,7 +65,9 @@ class TokenEncoder:
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        if any(token in text for token in self.special):
+        if len(text) >= 50_000 and self.LONG_RUN.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif any(token in text for token in self.special):
             ids = self.full.encode(text, allowed_special="all", disallowed_special=())
         else:
             ids = (self.full if self.RUN.search(text) else self.plain).encode_ordinary(text)

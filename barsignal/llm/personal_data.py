@@ -40,17 +40,19 @@ _DOT_WORD = "(?:dot|punkt|point|punto)"
 SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{_DIGIT}\b(?:[ ,-]+(?:{_DOT_WORD}[ -]+)?{_DIGIT}\b){{3,}}", re.I)
 SPELLED_PART = re.compile(rf"\b(?:plus|{_DOT_WORD}|{_DIGIT})\b", re.I)
 
-_AT_BOXED = r"\s*[\[({<]\s*(?:at|arroba|arr?obase|@)\s*[\])}>]\s*"
-_AT_BARE = r"\s+(?:at|arroba|arr?obase)\s+"
+# White space is matched from its first character only; else long runs would take quadratic time.
+_AT_BOXED = r"(?<!\s)\s*[\[({<]\s*(?:at|arroba|arr?obase|@)\s*[\])}>]\s*"
+_AT_BARE = r"(?<!\s)\s+(?:at|arroba|arr?obase)\s+"
 #: French for "@" and nothing else, so a bare "point" after it is a dot.
-_AT_FRENCH = r"(?:\s*[\[({<]\s*arr?obase\s*[\])}>]\s*|\s+arr?obase\s+)"
-_DOT = rf"(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|\s+(?:dot|punkt|punto)\s+)"  # a bare "point" is an ordinary word
+_AT_FRENCH = r"(?<!\s)(?:\s*[\[({<]\s*arr?obase\s*[\])}>]\s*|\s+arr?obase\s+)"
+_DOT = rf"(?<!\s)(?:\s*[\[({{<]\s*(?:{_DOT_WORD}|\.)\s*[\])}}>]\s*|\s+(?:dot|punkt|punto)\s+)"  # a bare "point" is an ordinary word
 _LABEL = "[A-Za-z0-9-]+"
 HIDDEN_DOMAIN = re.compile(
     rf"(?:{_AT_FRENCH}{_LABEL}(?:(?:{_DOT}|\s+point\s+|\.){_LABEL})+"
     rf"|{_AT_BOXED}{_LABEL}(?:(?:{_DOT}|\.){_LABEL})+|(?:{_AT_BARE}|@){_LABEL}(?:{_DOT}{_LABEL})+)", re.I)
 HIDDEN_AT = re.compile(rf"^(?:{_AT_BOXED}|{_AT_BARE}|@)", re.I)
-HIDDEN_DOT = re.compile(rf"{_DOT}|\s+point\s+", re.I)
+HIDDEN_DOT = re.compile(rf"{_DOT}|(?<!\s)\s+point\s+", re.I)
+HIDDEN_IP = re.compile(rf"(?<![0-9.])[0-9]{{1,3}}(?:(?:{_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])", re.I)
 HIDDEN_LOCAL_DOT = re.compile(rf"{_DOT}(?=[A-Za-z0-9._%+-]+@)", re.I)
 
 #: Cyrillic and Greek letters and the Latin letters that they look like.
@@ -143,20 +145,21 @@ def disguised_spans(text: str) -> list[Span]:
     changed = aligned.rewrite(FOREIGN, lambda match: plain_character(match.group()))
     changed |= aligned.rewrite(SPELLED, _digits)
     changed |= aligned.rewrite(HIDDEN_DOMAIN, _domain)
+    changed |= aligned.rewrite(HIDDEN_IP, lambda match: HIDDEN_DOT.sub(".", match.group()))
+    while "@" in aligned.text and aligned.rewrite(HIDDEN_LOCAL_DOT, lambda _: "."):
+        changed = True
     if not changed:
         return []
-    while "@" in aligned.text and aligned.rewrite(HIDDEN_LOCAL_DOT, lambda _: "."):
-        pass
     return [(kind, int(aligned.starts[a]), int(aligned.ends[b - 1])) for kind, a, b in plain_spans(aligned.text)]
 
 
 def spans(text: str) -> list[tuple[str, int, int, bool]]:
     """All identifiers as (kind, start, end, plain), by start and kind.
 
-    Disguised ones are added where they touch no plain one.
+    Disguised ones are added unless they lie within a plain one, which may be part of them.
     """
     plain = plain_spans(text)
-    hidden = [(k, a, b) for k, a, b in disguised_spans(text) if all(b <= x or y <= a for _, x, y in plain)]
+    hidden = [(k, a, b) for k, a, b in disguised_spans(text) if not any(x <= a and b <= y for _, x, y in plain)]
     found = [(*s, True) for s in plain] + [(*s, False) for s in dict.fromkeys(hidden)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

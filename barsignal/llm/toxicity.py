@@ -25,7 +25,6 @@ ALPHABET = 28
 ORDER = 4
 #: Labelled documents of each class that the logistic model is fitted on, at most.
 SAMPLE_ROWS = 10_000
-FEATURES = 1000
 MIN_TOXIC_ROWS = 4
 PREFIXES = range(3, 9)
 TOXIC_SCORE = 0.7
@@ -193,17 +192,20 @@ def _sample(labels: DataFrame) -> DataFrame:
 
 def _fit(rows: list[np.ndarray], toxic: np.ndarray, n: int, penalty: float = 1e-4,
          steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression with an L2 penalty, by accelerated gradient descent."""
-    x = np.zeros((len(rows), n + 1), dtype=np.float32)
-    for i, found in enumerate(rows):
-        x[i, found] = 1
-    x[:, n] = 1
-    step = 4 / max(1.0, float((x.sum(axis=1) ** 2).mean() ** 0.5))
-    weights = ahead = np.zeros(n + 1, dtype=np.float32)
+    """Logistic regression with an L2 penalty, by accelerated gradient descent.
+
+    ``rows`` list the features that each example has, out of ``n``. The last weight is the bias.
+    """
+    sizes = np.array([len(found) + 1 for found in rows])
+    feature = np.concatenate([np.append(found, n) for found in rows]).astype(np.int64)
+    row = np.repeat(np.arange(len(rows)), sizes)
+    step = 4 / max(1.0, float((sizes.astype(float) ** 2).mean() ** 0.5))
+    weights = ahead = np.zeros(n + 1)
     balance = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (toxic == 0).sum()))
     for i in range(steps):
-        error = (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - toxic) * balance
-        new = ahead - step * (x.T @ error.astype(np.float32) + penalty * np.append(ahead[:n], 0))
+        margin = np.bincount(row, ahead[feature], len(rows))
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * balance
+        new = ahead - step * (np.bincount(feature, error[row], n + 1) + penalty * np.append(ahead[:n], 0))
         weights, ahead = new, new + i / (i + 3) * (new - weights)
     return weights[:n], float(weights[n])
 
@@ -236,13 +238,13 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
                     yield rows()
         yield rows()
 
+    # As many features as the bounded sample of labelled rows gives.
     toxic, clean = (F.sum(F.when(F.col("toxic") == t, F.col("n")).otherwise(0)) for t in (1, 0))
     telling = (examples.mapInPandas(count, "feature string, n long, toxic int")
                .groupBy("feature").agg(toxic.alias("toxic"), clean.alias("clean"))
                .filter((F.col("toxic") >= MIN_TOXIC_ROWS) & (F.col("toxic") > 4 * F.col("clean")))
-               .orderBy(F.col("toxic") - 4 * F.col("clean"), "feature", ascending=False)
-               .limit(FEATURES).toPandas()["feature"])
-    index = {f: i for i, f in enumerate(telling)}
+               .toPandas()["feature"])
+    index = {f: i for i, f in enumerate(sorted(telling))}
 
     def known(found: set[str]) -> tuple[int, ...]:
         return tuple(index[f] for f in found if f in index)

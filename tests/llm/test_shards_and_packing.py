@@ -63,6 +63,12 @@ def test_encoder_equals_the_tokenizer(tokenizer_path):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text
 
 
+def test_very_long_white_space_is_encoded(tokenizer_path):
+    text = "a" + " " * 1_000_000 + "b\n" + "\n" * 60_000 + "<|endoftext|> c"
+    found = np.frombuffer(packing.TokenEncoder(tokenizer_path).encode(text), "<u4").tolist()
+    assert found == Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids
+
+
 def test_configurations_cover_every_piece_with_little_waste():
     rng = np.random.default_rng(2)
     counts = np.bincount(rng.integers(1, 257, 3000), minlength=257)
