@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from barsignal.functions.columns import col
 from barsignal.operators import bars as B
+from barsignal.operators import daily as DY
 from barsignal.operators import dataset as D
 from barsignal.operators import indicators as I
+from barsignal.plans import backtest as BT
 from barsignal.plans import bar_store as BS
 from barsignal.plans import lbfgs as LB
 from barsignal.plans import logistic as L
 from barsignal.plans import metrics as M
+from barsignal.plans import ranking as R
 from barsignal.plans import scoring as S
 from barsignal.plans import signals as SG
+from barsignal.plans import walk_forward as WF
+from barsignal.plans.stored_models_sql import SCORE_ROWS
 from barsignal.sources import price_csv as PC
 from barsignal.sources import training_logs as TL
 from barsignal.schemas import (
-    DEFAULT_FEATURES, FEATURE_COLUMNS, FORWARD_RETURN, LABEL, PERIODS,
+    DEFAULT_FEATURES, FEATURE_COLUMNS, FORWARD_RETURN, HORIZON_ROWS, LABEL, PERIODS,
     PRICE_RETURN, VOLUME_CHANGE, ma_price, ma_volume, rsi_price, rsi_volume,
 )
 from barsignal.session import read_table
@@ -68,6 +73,18 @@ def bar_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------- indicators ----
 
 
+def daily_bar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean bars of any length as one written bar per symbol and trading day."""
+    ws = Workspace(spark, tables_dir, job="daily_bar_rollup")
+    return ws.write("daily_bars", DY.daily_bars(ws.clean()))
+
+
+def dividend_adjusted_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean bar with its close adjusted for the dividends paid since."""
+    ws = Workspace(spark, tables_dir, job="dividend_adjusted_close")
+    return DY.dividend_adjusted(ws.clean(), ws.table("dividends"))
+
+
 def _features(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     ws = Workspace(spark, tables_dir, job=job)
     return ws.features()
@@ -296,12 +313,47 @@ def stored_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.write("scores", _stored_model_scores(ws))
 
 
+def stored_model_scoring_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scores of ``stored_model_scoring``, and what they come from, by one SQL statement."""
+    ws = Workspace(spark, tables_dir, job="stored_model_scoring_sql")
+    return spark.sql(SCORE_ROWS, scorable_rows=D.scorable_rows(ws.features()), models=ws.table("models"))
+
+
 def latest_signal_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored model's newest signal per symbol; older scores are never written."""
     return S.latest_signals(_stored_model_scores(
         Workspace(spark, tables_dir, job="latest_signal_per_symbol")))
 
 
+def _labelled_scores(ws: Workspace, rows: DataFrame, *more: str) -> DataFrame:
+    """Valid stored models' scores of the scorable rows with a label, and further columns."""
+    valid, _ = S.split_models(ws.table("models"))
+    labelled = D.scorable_rows(rows).filter(F.col(LABEL).isNotNull()).withColumn("label", F.col(LABEL))
+    return S.stored_model_scores(labelled, valid, ["label", *more], with_score=True)
+
+
+def stored_model_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each stored model separates buys from sells over all labelled bars."""
+    ws = Workspace(spark, tables_dir, job="stored_model_ranking")
+    return R.rank_models(ws, _labelled_scores(ws, ws.features()))
+
+
+def threshold_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored model's best buy threshold on older bars, tested on newer ones."""
+    ws = Workspace(spark, tables_dir, job="threshold_selection")
+    split = ws.split(ws.features())
+    return R.choose_thresholds(ws, ws.write("split_scores", _labelled_scores(ws, split, "split"), ["split"]))
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What following each stored model's signals in each series would have earned."""
+    ws = Workspace(spark, tables_dir, job="signal_backtest")
+    valid, _ = S.split_models(ws.table("models"))
+    rows = (D.scorable_rows(ws.features()).filter(F.col("position") % HORIZON_ROWS == 0)
+            .withColumn("forward_return", col(FORWARD_RETURN)).filter(F.col("forward_return").isNotNull()))
+    return BT.follow_signals(S.stored_model_scores(rows, valid, ["symbol", "position", "forward_return"]), ws.block_rows)
+
+
 # ---------------------------------------------------------- whole jobs ----
 
 
@@ -329,6 +381,12 @@ def buy_sell_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SG.per_symbol_models(ws, ex)
 
 
+def walk_forward_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default model trained anew before every calendar year and tested on that year."""
+    ws = Workspace(spark, tables_dir, job="walk_forward_evaluation")
+    return WF.evaluate_years(ws, ws.features())
+
+
 def logreg_lbfgs(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, ex = _examples(spark, tables_dir, "logreg_lbfgs")
     w = LB.fit_lbfgs(train_rows(ex))

@@ -18,8 +18,8 @@ def _present(cols: list[str]) -> str:
     return " AND ".join(f"({c} IS NOT NULL AND NOT isnan({c}))" for c in cols)
 
 
-_SCORABLE_COND = (_present(_PRESENT + _FEATURES) + " AND volume IS NOT NULL")
-_COMPLETE_COND = _SCORABLE_COND + ' AND ' + _present(['"5d_future_pct"']) + " AND buyorsell IS NOT NULL"
+SCORABLE_CONDITION = (_present(_PRESENT + _FEATURES) + " AND volume IS NOT NULL")
+_COMPLETE_COND = SCORABLE_CONDITION + ' AND ' + _present(['"5d_future_pct"']) + " AND buyorsell IS NOT NULL"
 
 _MU = "(" + " + ".join(DEFAULT_FEATURES) + ") / 5.0"
 
@@ -54,7 +54,7 @@ examples AS (
 WARMUP_TRIM_SQL = "WITH " + FEATURES_CTE + "SELECT symbol, bar_time, position FROM features WHERE position > 200"
 COMPLETE_ROWS_SQL = "WITH " + DATASET_CTE + "SELECT symbol, bar_time, position FROM usable"
 SCORABLE_ROWS_SQL = ("WITH " + FEATURES_CTE + "SELECT symbol, bar_time, buyorsell, " +
-                     ", ".join(_FEATURES) + f" FROM features WHERE position > 200 AND {_SCORABLE_COND}")
+                     ", ".join(_FEATURES) + f" FROM features WHERE position > 200 AND {SCORABLE_CONDITION}")
 FEATURE_MATRIX_SQL = ("WITH " + DATASET_CTE + "SELECT symbol, bar_time, " + ", ".join(DEFAULT_FEATURES) +
                       ", buyorsell AS label FROM usable")
 CHRONOLOGICAL_SPLIT_SQL = ("WITH " + DATASET_CTE +

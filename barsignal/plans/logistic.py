@@ -143,8 +143,12 @@ def evaluate(examples: DataFrame, dim: int, w: Sequence[float], b: float, l2: fl
              pos_weight: float | None = None, neg_weight: float | None = None,
              view: ExampleView | None = None) -> Evaluation:
     """Mean (weighted) log-loss with L2 term and its gradient at (w, b)."""
-    sums = gradient_sums(examples, dim, w, b, pos_weight, neg_weight, view)
-    m = int(sums[0])
+    return evaluation(gradient_sums(examples, dim, w, b, pos_weight, neg_weight, view), w, l2)
+
+
+def evaluation(sums: Sequence[float], w: Sequence[float], l2: float) -> Evaluation:
+    """Cost and gradient from the sums that ``gradient_sums`` returns."""
+    m, dim = int(sums[0]), len(w)
     if m == 0:
         raise ValueError("no training examples")
     sq = sum(wi * wi for wi in w)
@@ -158,47 +162,67 @@ def costs_equal(a: float, b: float, tol: float = COST_TOLERANCE) -> bool:
     return abs(a - b) <= tol * max(abs(a), abs(b))
 
 
+class Descent:
+    """The coefficients and step size of one model while it is trained."""
+
+    def __init__(self, dim: int, config: TrainConfig):
+        config.validate()
+        self.config = config
+        self.weights, self.bias = [float(config.init)] * dim, float(config.init)
+        self.rate = float(config.learning_rate)
+        self._saved = ([0.0] * dim, 0.0, 0.0)
+        self._ties = 0
+        self.stopped, self.cost = False, float("nan")
+        self.history: list[dict] = []
+
+    @property
+    def done(self) -> bool:
+        return self.stopped or len(self.history) >= self.config.epochs
+
+    def step(self, ev: Evaluation) -> None:
+        """Go one step down the gradient, then adapt the rate if asked to."""
+        cost = self.cost = ev.cost
+        if not math.isfinite(cost):
+            raise ArithmeticError(f"cost is not finite at epoch {len(self.history)}")
+        self.weights = [wi - self.rate * gi for wi, gi in zip(self.weights, ev.grad_w)]
+        self.bias = self.bias - self.rate * ev.grad_b
+        self.history.append({"epoch": len(self.history), "cost": cost, "weights": list(self.weights),
+                             "bias": self.bias, "learning_rate": self.rate})
+        if not self.config.bold_driver:
+            return
+        saved_w, saved_b, saved_cost = self._saved
+        if costs_equal(cost, saved_cost):
+            self._ties += 1
+            if self._ties >= STOP_TIES:
+                self.stopped = True
+                return
+        else:
+            self._ties = 0
+            if cost > saved_cost:
+                self.rate *= RISE_FACTOR
+                self.weights, self.bias = list(saved_w), saved_b
+            else:
+                self.rate *= FALL_FACTOR
+        self._saved = (list(self.weights), self.bias, cost)
+
+    def result(self) -> FitResult:
+        return FitResult(weights=self.weights, bias=self.bias, epochs_run=len(self.history),
+                         stopped_early=self.stopped, last_cost=self.cost, final_rate=self.rate,
+                         history=self.history)
+
+
 def fit(examples: DataFrame, dim: int, config: TrainConfig = DEFAULT_CONFIG) -> FitResult:
     """Train one model on all rows of ``examples`` (label int, features array).
 
     ``examples`` should be persisted or read from a written table: every epoch
     scans it once.
     """
-    config.validate()
-    w = [float(config.init)] * dim
-    b = float(config.init)
-    rate = float(config.learning_rate)
-    saved_w, saved_b, saved_cost, ties = [0.0] * dim, 0.0, 0.0, 0
-    history: list[dict] = []
-    stopped, cost = False, float("nan")
+    model = Descent(dim, config)
     with ExampleView(examples) as view:
-        for epoch in range(config.epochs):
-            ev = evaluate(examples, dim, w, b, config.l2, config.pos_weight, config.neg_weight,
-                          view)
-            cost = ev.cost
-            if not math.isfinite(cost):
-                raise ArithmeticError(f"cost is not finite at epoch {epoch}")
-            w = [wi - rate * gi for wi, gi in zip(w, ev.grad_w)]
-            b = b - rate * ev.grad_b
-            history.append({"epoch": epoch, "cost": cost, "weights": list(w), "bias": b,
-                            "learning_rate": rate})
-            if not config.bold_driver:
-                continue
-            if cost > saved_cost and not costs_equal(cost, saved_cost):
-                rate *= RISE_FACTOR
-                w, b = list(saved_w), saved_b
-                ties = 0
-            elif cost < saved_cost and not costs_equal(cost, saved_cost):
-                rate *= FALL_FACTOR
-                ties = 0
-            else:
-                ties += 1
-                if ties >= STOP_TIES:
-                    stopped = True
-                    break
-            saved_w, saved_b, saved_cost = list(w), b, cost
-    return FitResult(weights=w, bias=b, epochs_run=len(history), stopped_early=stopped,
-                     last_cost=cost, final_rate=rate, history=history)
+        while not model.done:
+            model.step(evaluate(examples, dim, model.weights, model.bias, config.l2,
+                                config.pos_weight, config.neg_weight, view))
+    return model.result()
 
 
 HISTORY_SCHEMA = T.StructType([

@@ -93,19 +93,19 @@ def _model_usable(model: dict, spread: dict[tuple, tuple[Column, Column]]) -> Co
 
 
 def stored_model_scores(scorable: DataFrame, models: Sequence[dict],
-                        keys: Sequence[str] = ("symbol", "bar_time")) -> DataFrame:
+                        keys: Sequence[str] = ("symbol", "bar_time"), with_score: bool = False) -> DataFrame:
     """Every valid model applied to every scorable row, in one scan of the rows.
 
     Computed in stages so every expression is evaluated once per row: the row
     mean and deviation per distinct feature list, then each model's margin,
     then its probability. Each model then adds one struct to an array, which is
-    exploded into output rows.
+    exploded into output rows. ``keys`` are the columns to keep; ``with_score`` adds
+    ``score``, the w.x + bias that the probability is computed from.
     """
     keys = list(keys)
     if not models:
-        return scorable.sparkSession.createDataFrame(
-            [], "model_id bigint, symbol string, bar_time timestamp, probability double, "
-                "prediction int")
+        none = scorable.select(F.lit(0).cast("long").alias("model_id"), *keys, F.lit(0.0).alias("probability"), F.lit(0).alias("prediction"))
+        return (none.withColumn("score", F.lit(0.0)) if with_score else none).limit(0)
     lists = sorted({tuple(m["features"]) for m in models if m["scaling"] == "row_zscore"})
     needed = sorted({c for m in models for c in m["features"]})
     df = scorable.select(*keys, *[col(c) for c in needed])
@@ -118,16 +118,18 @@ def stored_model_scores(scorable: DataFrame, models: Sequence[dict],
     stats = [f"_mu{i}" for i in range(len(lists))] + [f"_sd{i}" for i in range(len(lists))]
     df = df.select(*keys, *stats, *[_model_margin(m, spread).alias(f"_z{j}")
                                     for j, m in enumerate(models)])
-    df = df.select(*keys, *stats, *[sigmoid(F.col(f"_z{j}")).alias(f"_p{j}")
-                                    for j in range(len(models))])
+    margins = [f"_z{j}" for j in range(len(models))] if with_score else []
+    df = df.select(*keys, *stats, *margins, *[sigmoid(F.col(f"_z{j}")).alias(f"_p{j}")
+                                              for j in range(len(models))])
     scores = F.array_compact(F.array(*[
         F.when(_model_usable(m, spread), F.struct(
             F.lit(int(m["model_id"])).cast("long").alias("model_id"),
             F.col(f"_p{j}").alias("probability"),
-            (F.col(f"_p{j}") > F.lit(float(m["threshold"]))).cast("int").alias("prediction")))
+            (F.col(f"_p{j}") > F.lit(float(m["threshold"]))).cast("int").alias("prediction"),
+            *[F.col(z).alias("score") for z in margins[j:j + 1]]))
         for j, m in enumerate(models)]))
     out = df.select(*keys, F.explode(scores).alias("_s"))
-    return out.select("_s.model_id", *keys, "_s.probability", "_s.prediction")
+    return out.select("_s.model_id", *keys, "_s.probability", "_s.prediction", *["_s.score"] * with_score)
 
 
 def latest_signals(scores: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ INSTRUMENTS = T.StructType([
     T.StructField("delisted_on", T.DateType()),
 ])
 
+DIVIDENDS = T.StructType([
+    T.StructField("dividend_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("ex_date", T.DateType()),
+    T.StructField("pay_date", T.DateType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("amount", T.DoubleType()),
+])
+
 PRICE_CSV_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -80,6 +89,7 @@ MODELS = T.StructType([
 TABLE_SCHEMAS = {
     "bars": BARS,
     "instruments": INSTRUMENTS,
+    "dividends": DIVIDENDS,
     "price_csv_lines": PRICE_CSV_LINES,
     "training_log_lines": TRAINING_LOG_LINES,
     "train_settings": TRAIN_SETTINGS,

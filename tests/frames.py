@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["bars", "instruments", "price_csv_lines", "training_log_lines", "train_settings", "models"]
+TABLES = ["bars", "instruments", "dividends", "price_csv_lines", "training_log_lines", "train_settings", "models"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barsignal import jobs
 from barsignal.operators import bars as B
-from barsignal.operators import bars_sql, dataset_sql, indicators_sql
-from barsignal.plans import logistic_sql, scoring_sql
+from barsignal.operators import bars_sql, daily_sql, dataset_sql, indicators_sql
+from barsignal.plans import logistic_sql, scoring_sql, stored_models_sql
 from barsignal.session import read_table
 from frames import assert_frames_match, duck, spark_pdf
 
@@ -25,9 +25,15 @@ CASES = [
     ("series_catalog", jobs.series_catalog, dataset_sql.SERIES_CATALOG_SQL),
     ("per_symbol_metrics", jobs.per_symbol_metrics, scoring_sql.PER_SYMBOL_METRICS_SQL),
     ("logloss_gradient", jobs.logloss_gradient, scoring_sql.LOGLOSS_GRADIENT_SQL),
+    ("daily_bar_rollup", jobs.daily_bar_rollup, daily_sql.DAILY_BARS_SQL),
+    ("dividend_adjusted_close", jobs.dividend_adjusted_close, daily_sql.DIVIDEND_ADJUSTED_SQL),
+    ("stored_model_scoring_sql", jobs.stored_model_scoring_sql, stored_models_sql.STORED_MODEL_SCORES_SQL),
+    ("stored_model_ranking", jobs.stored_model_ranking, stored_models_sql.MODEL_RANKING_SQL),
+    ("threshold_selection", jobs.threshold_selection, stored_models_sql.THRESHOLD_SELECTION_SQL),
+    ("signal_backtest", jobs.signal_backtest, stored_models_sql.SIGNAL_BACKTEST_SQL),
     ("logreg_l2", jobs.logreg_l2, logistic_sql.LOGREG_L2_SQL),
 ]
-KEYS = ["symbol", "bar_time", "split", "label", "term"]
+KEYS = ["model_id", "symbol", "bar_time", "trade_date", "split", "label", "term"]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
