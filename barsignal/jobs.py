@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from barsignal.functions.columns import col
 from barsignal.operators import bars as B
+from barsignal.operators import calendar as C
 from barsignal.operators import daily as DY
 from barsignal.operators import dataset as D
 from barsignal.operators import indicators as I
 from barsignal.plans import backtest as BT
 from barsignal.plans import bar_store as BS
+from barsignal.plans import distributions as DS
 from barsignal.plans import lbfgs as LB
 from barsignal.plans import logistic as L
 from barsignal.plans import metrics as M
@@ -205,6 +207,12 @@ def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.series_catalog(ws.clean(), D.complete_rows(ws.features()), ws.table("instruments"))
 
 
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days missing from each series, which silently stretch its row-counted returns."""
+    ws = Workspace(spark, tables_dir, job="series_gaps")
+    return C.series_gaps(ws.write("symbol_days", C.symbol_days(ws.table("bars"), ws.clean(), ws.table("instruments"))))
+
+
 # ------------------------------------------------------------ gradients ----
 
 
@@ -354,6 +362,19 @@ def signal_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BT.follow_signals(S.stored_model_scores(rows, valid, ["symbol", "position", "forward_return"]), ws.block_rows)
 
 
+def feature_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which model inputs go with the buy label, and which repeat each other, over the train rows."""
+    ws = Workspace(spark, tables_dir, job="feature_relevance")
+    return DS.feature_relevance(ws, train_rows(ws.split(ws.features())))
+
+
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each stored model's inputs and scores have moved since it was trained."""
+    ws = Workspace(spark, tables_dir, job="model_drift")
+    valid, _ = S.split_models(ws.table("models").withColumn("trained_micros", F.unix_micros("trained_at")))
+    return DS.model_drift(ws, D.scorable_rows(ws.features()), valid)
+
+
 # ---------------------------------------------------------- whole jobs ----
 
 
@@ -473,3 +494,9 @@ def training_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _log_lines(spark, tables_dir)
     return TL.run_log_summary(lines, TL.training_log_scan(lines))
+
+
+def models_from_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model each logged training run ended with; the models are written."""
+    ws = Workspace(spark, tables_dir, job="models_from_logs")
+    return ws.write("logged_models", TL.final_models(ws.table("training_log_lines")))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?i:nan|inf)"
 RECORD_START = r"^Epoch ([0-9]+):"
 COST_AND_RATE = rf"Cost=({NUMBER}).*?, LearningRate=({NUMBER})"
+WEIGHTS = r"\bw=\[([^\]]*)\]"
+BIAS = rf"\bb=({NUMBER})"
 STOP_MESSAGE = "Cost stabilized, exit training."
 
 
@@ -43,16 +45,46 @@ def records(lines: DataFrame) -> DataFrame:
     return joined.select("log_file", F.col("_head").alias("line_no"), text.alias("text"))
 
 
-def training_log_scan(lines: DataFrame) -> DataFrame:
-    """One row per counted record: log_file, epoch, cost, learning_rate."""
+def counted_records(lines: DataFrame) -> DataFrame:
+    """Records with a cost and a learning rate: both, the epoch, and the record's place and text."""
     rec = records(lines)
     m = F.regexp_extract("text", COST_AND_RATE, 0) != F.lit("")
-    out = rec.filter(m).select(
-        "log_file",
+    return rec.filter(m).select(
+        "log_file", "line_no", "text",
         F.regexp_extract("text", RECORD_START, 1).cast("int").alias("epoch"),
         _to_double(F.regexp_extract("text", COST_AND_RATE, 1)).alias("cost"),
         _to_double(F.regexp_extract("text", COST_AND_RATE, 2)).alias("learning_rate"))
-    return out
+
+
+def training_log_scan(lines: DataFrame) -> DataFrame:
+    """One row per counted record: log_file, epoch, cost, learning_rate."""
+    return counted_records(lines).select("log_file", "epoch", "cost", "learning_rate")
+
+
+def final_models(lines: DataFrame) -> DataFrame:
+    """The model each run ended with: log_file, epoch, weights, bias and the last record's cost.
+
+    A record prints the weights and bias right after its step. The trainer's adaptive rate then
+    undoes the first step, and every step whose record costs more than the record before. So
+    the last step that was kept made the final model. If none was, the model is all zeros and
+    its epoch NULL. Records that lack weights or a bias are passed over; a run with a NaN or
+    infinite cost has no model.
+    """
+    printed = F.split(F.trim(F.regexp_replace(F.regexp_extract("text", WEIGHTS, 1), r"\s+", " ")), " ")
+    steps = (counted_records(lines)
+             .withColumn("weights", F.transform(printed, _to_double))
+             .withColumn("bias", _to_double(F.regexp_extract("text", BIAS, 1)))
+             .filter(F.col("bias").isNotNull() & F.forall("weights", lambda w: w.isNotNull())))
+    run = Window.partitionBy("log_file").orderBy("line_no")
+    kept = F.col("cost") <= F.lag("cost").over(run)
+    step = F.struct("epoch", "weights", "bias", "cost")
+    runs = steps.withColumn("kept", kept).groupBy("log_file").agg(
+        F.max_by(step, "line_no").alias("last"), F.max_by(step, F.when(F.col("kept"), F.col("line_no"))).alias("final"),
+        F.bool_and(F.abs("cost") < float("inf")).alias("finite"))
+    zeros = F.transform("last.weights", lambda w: F.lit(0.0))
+    return runs.filter("finite").select(
+        "log_file", "final.epoch", F.coalesce("final.weights", zeros).alias("weights"),
+        F.coalesce("final.bias", F.lit(0.0)).alias("bias"), F.col("last.cost").alias("last_cost"))
 
 
 def training_curve(scanned: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Spark versions can be checked against them on the same input.
 from __future__ import annotations
 
 import datetime
+import math
 import re
 
 CSV_COLUMNS = ["Date", "Open", "High", "Low", "Close", "Adj_Close", "Volume"]
@@ -90,6 +91,11 @@ def _num(t: str) -> float:
 
 def parse_logs(rows: list[tuple[str, int, str]]):
     """Counted records (log_file, epoch, cost, learning_rate) of (log_file, line_no, line)."""
+    return [record for record, _ in parse_log_texts(rows)]
+
+
+def parse_log_texts(rows: list[tuple[str, int, str]]):
+    """Counted records as ``parse_logs`` returns them, each with its joined text."""
     files: dict[str, list[tuple[int, str]]] = {}
     for f, n, line in rows:
         files.setdefault(f, []).append((n, line))
@@ -111,6 +117,26 @@ def parse_logs(rows: list[tuple[str, int, str]]):
             text = " ".join(parts)
             c = _COST.search(text)
             if c:
-                out.append((f, int(m.group(1)), _num(c.group(1)), _num(c.group(2))))
+                out.append(((f, int(m.group(1)), _num(c.group(1)), _num(c.group(2))), text))
             i = j
     return out
+
+
+def last_models(rows: list[tuple[str, int, str]]):
+    """(log_file, epoch, weights, bias, last_cost) per run, by replaying its steps one by one."""
+    runs: dict[str, list] = {}
+    for (f, epoch, cost, _), text in parse_log_texts(rows):
+        w, b = re.search(r"w=\[([^\]]+)\]", text), re.search(rf", b=({_NUM})", text)
+        if w and b:
+            runs.setdefault(f, []).append((epoch, [float(x) for x in w.group(1).split()], float(b.group(1)), cost))
+    out = []
+    for f, steps in runs.items():
+        if not all(math.isfinite(s[3]) for s in steps):
+            continue
+        model, before = (None, [0.0] * len(steps[-1][1]), 0.0), -math.inf
+        for epoch, w, b, cost in steps:
+            if cost <= before:
+                model = (epoch, w, b)
+            before = cost
+        out.append((f, *model, steps[-1][3]))
+    return out

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from barsignal import jobs
 from barsignal.operators import bars as B
-from barsignal.operators import bars_sql, daily_sql, dataset_sql, indicators_sql
-from barsignal.plans import logistic_sql, scoring_sql, stored_models_sql
+from barsignal.operators import bars_sql, calendar_sql, daily_sql, dataset_sql, indicators_sql
+from barsignal.plans import distributions_sql, logistic_sql, scoring_sql, stored_models_sql
 from barsignal.session import read_table
 from frames import assert_frames_match, duck, spark_pdf
 
@@ -31,9 +31,13 @@ CASES = [
     ("stored_model_ranking", jobs.stored_model_ranking, stored_models_sql.MODEL_RANKING_SQL),
     ("threshold_selection", jobs.threshold_selection, stored_models_sql.THRESHOLD_SELECTION_SQL),
     ("signal_backtest", jobs.signal_backtest, stored_models_sql.SIGNAL_BACKTEST_SQL),
+    ("feature_relevance", jobs.feature_relevance, distributions_sql.FEATURE_RELEVANCE_SQL),
+    ("model_drift", jobs.model_drift, distributions_sql.MODEL_DRIFT_SQL),
+    ("series_gaps", jobs.series_gaps, calendar_sql.SERIES_GAPS_SQL),
     ("logreg_l2", jobs.logreg_l2, logistic_sql.LOGREG_L2_SQL),
 ]
-KEYS = ["model_id", "symbol", "bar_time", "trade_date", "split", "label", "term"]
+KEYS = ["model_id", "symbol", "bar_time", "trade_date", "split", "label", "term",
+        "input", "first_column", "second_column", "last_before"]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])

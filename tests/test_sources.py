@@ -10,7 +10,7 @@ from barsignal.session import read_table
 from barsignal.sources import price_csv as PC
 from barsignal.sources import training_logs as TL
 from frames import assert_frames_match, spark_pdf
-from reference_parsers import parse_csv, parse_logs
+from reference_parsers import last_models, parse_csv, parse_logs
 
 
 def lines_df(spark, name, text_lines):
@@ -99,3 +99,21 @@ def test_logs_match_line_walker(spark, small_dir, odd_dir):
         got = spark_pdf(TL.training_log_scan(lines))
         assert_frames_match(got, pd.DataFrame(want, columns=list(got.columns)),
                             ["log_file", "epoch"], rel=0, abs_=0)
+
+
+def test_last_kept_step_makes_the_model(spark, small_dir, odd_dir):
+    # Made-up runs: one whose last step is undone, one that undid all, one with an infinite cost.
+    rises = ["Epoch 3: w=[9. 9.], b=9.0, Cost=0.7, LearningRate=1e-05"]
+    undone = ["Epoch 0: w=[ 1.  2. ], b=1.0, Cost=0.5, LearningRate=0.1", "Epoch 1: b=1.0, Cost=0.1, LearningRate=0.1",
+              "Epoch 2: w=[3. 4. 5.], b=1.0, Cost=0.6, LearningRate=0.05"]
+    runs = {"a": LOG[:5] + rises, "b": undone, "c": [*LOG, "Epoch 9: w=[1.], b=1.0, Cost=inf, LearningRate=1"], "d": ["start"]}
+    lines = spark.createDataFrame([(f, i, t) for f, text in runs.items() for i, t in enumerate(text)],
+                                  "log_file string, line_no int, line string")
+    assert sorted(tuple(r) for r in TL.final_models(lines).collect()) == [
+        ("a", 2, [3e-05, -5e-05], 2e-06, 0.7), ("b", None, [0.0, 0.0, 0.0], 0.0, 0.6)]
+    for d in (small_dir, odd_dir):
+        lines = read_table(spark, d, "training_log_lines")
+        got = spark_pdf(TL.final_models(lines))
+        assert len(got) > 0
+        assert_frames_match(got, pd.DataFrame(last_models([tuple(r) for r in lines.collect()]), columns=list(got.columns)),
+                            ["log_file"], rel=0, abs_=0)
