@@ -135,12 +135,13 @@ def read(index: DataFrame, archive_dir: str) -> DataFrame:
 def round_trip(pages: DataFrame, archive_dir: str) -> DataFrame:
     """Archive the pages, read every record back, and measure the payloads that were read.
 
-    Revisits take the size and digest of the response that they refer to.
+    Revisits take the size and digest of the response that they refer to. Ids tell pages apart;
+    a repeated row is archived as often as it occurs, and each time has its row in the result.
     """
     found = stored(read(write(pages, archive_dir), archive_dir).select(
         "page_id", "record_type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest")), f"{archive_dir}/read")
     responses = found.filter("refers_to is null")
-    targets = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    targets = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
     revisits = found.filter("refers_to is not null").drop("payload_bytes", "payload_digest")
     return responses.unionByName(revisits.join(targets, "refers_to"))

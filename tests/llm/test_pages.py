@@ -23,6 +23,13 @@ def test_archives_round_trip(spark):
     assert list(found["refers_to"].dropna()) == [7, 7] and found["refers_to"].notna().sum() == 2
 
 
+def test_repeated_rows_are_archived_as_often_as_they_occur(spark):
+    rows = [(i, None, "<p>page" * 300, "") for i in (1, 2, 2, 1, 2)] + [(3, None, "small", "")] * 2
+    found = warc.round_trip(spark.createDataFrame(rows, PAGES), new_work_dir(spark, "test")).toPandas()
+    kinds = sorted(zip(found["page_id"], found["record_type"], found["payload_bytes"]))
+    assert kinds == [(1, "revisit", 2100)] * 2 + [(2, "response", 2100)] * 3 + [(3, "response", 5)] * 2
+
+
 def test_selected_records_are_read_by_their_ranges(spark):
     folder = new_work_dir(spark, "test")
     pages = spark.createDataFrame([(i, f"http://a.b/{i}", f"page {i} " * (i % 50), "") for i in range(300)], PAGES)
