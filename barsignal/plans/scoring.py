@@ -135,12 +135,11 @@ def stored_model_scores(scorable: DataFrame, models: Sequence[dict],
 def latest_signals(scores: DataFrame) -> DataFrame:
     """For every (model, symbol), the score of the most recent scored bar.
 
-    A grouped max over a struct keyed by bar_time: partial aggregation means the
-    busiest symbol never gathers its rows in one task.
+    Partial aggregation means the busiest symbol never gathers its rows in one task.
+    The aggregates hold plain numbers, not a struct, so Spark hashes the scores
+    instead of sorting them all.
     """
-    best = scores.groupBy("model_id", "symbol").agg(
-        F.max(F.struct("bar_time", "probability", "prediction")).alias("_last"))
-    return best.select("model_id", "symbol", F.col("_last.bar_time").alias("bar_time"),
-                       F.col("_last.probability").alias("probability"),
-                       F.col("_last.prediction").alias("prediction"))
+    return scores.groupBy("model_id", "symbol").agg(
+        F.max("bar_time").alias("bar_time"), F.max_by("probability", "bar_time").alias("probability"),
+        F.max_by("prediction", "bar_time").alias("prediction"))
 

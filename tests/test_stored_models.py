@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsignal.operators import dataset as D
-from barsignal.plans import backtest, logistic, ranking, walk_forward
+from barsignal.plans import backtest, logistic, ranking, scoring, walk_forward
 from barsignal.workspace import Workspace
 
 
@@ -31,6 +31,15 @@ def test_backtest_equals_a_walk_through_the_series(spark, block_rows):
         assert (row["decisions"], row["buys"], row["wins"]) == (59, sum(r[3] for r in own), sum(r[3] and r[4] > 0 for r in own))
 
 
+def test_latest_signals_are_found_without_sorting_all_scores(spark):
+    rows = [(m, s, d, d / 10 + m, d % 2) for m in (1, 2) for s in "ab" for d in range(1, 9)]
+    scores = spark.createDataFrame(rows, "model_id long, symbol string, day int, probability double, prediction int")
+    found = scoring.latest_signals(scores.withColumn("bar_time", F.timestamp_seconds(F.col("day") * 86400)))
+    assert "SortAggregate" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert sorted((r["model_id"], r["symbol"], r["bar_time"].day, r["probability"], r["prediction"]) for r in found.collect()) == [
+        (m, s, 9, 0.8 + m, 0) for m in (1, 2) for s in "ab"]
+
+
 def test_auc_counts_all_pairs(spark):
     rnd = random.Random(3)
     rows = [(m, rnd.randrange(2), rnd.choice([-700.0, -0.5, 0.0, 0.25, 0.25, 1.0, 900.0])) for m in (1, 2) for _ in range(200)]
