@@ -10,30 +10,39 @@ from barsignal.schemas import FEATURE_COLUMNS
 
 _NAMES = ", ".join(f"'{c}'" for c in FEATURE_COLUMNS)
 
-#: Models are gathered into one list, so each row is read once and none is joined.
+#: Models are gathered by their inputs into one list, so each row is read once, joined to none
+#: and scaled once for all models with the same inputs.
 SCORE_ROWS = f"""
-WITH model_list AS (
-  SELECT collect_list(struct(model_id, features, weights, coalesce(bias, 0D) AS bias, threshold, scaling)) AS models
+WITH inputs AS (
+  SELECT transform(features, f -> CAST(array_position(array({_NAMES}), f) AS INT)) AS places, scaling,
+         collect_list(struct(model_id, weights, coalesce(bias, 0D) AS bias, threshold)) AS models
   FROM {{models}}
   WHERE size(features) = size(weights) AND forall(features, f -> array_contains(array({_NAMES}), f))
+  GROUP BY ALL
 ),
-pairs AS (
-  SELECT symbol, bar_time, m.*, transform(m.features, f -> value[f]) AS x
-  FROM (SELECT symbol, bar_time, map({", ".join(f"'{c}', `{c}`" for c in FEATURE_COLUMNS)}) AS value,
-               (SELECT models FROM model_list) AS models FROM {{scorable_rows}})
-  LATERAL VIEW explode(models) AS m
+model_list AS (
+  SELECT collect_list(struct(*)) AS lists FROM inputs
 ),
-means AS (
-  SELECT *, aggregate(x, 0D, (a, v) -> a + v) / size(x) AS mean FROM pairs
-  WHERE scaling = 'none' OR array_min(x) < array_max(x)
+vectors AS (
+  SELECT symbol, bar_time, l.scaling, l.models, transform(l.places, p -> element_at(value, p)) AS x
+  FROM (SELECT symbol, bar_time, array({", ".join(f"`{c}`" for c in FEATURE_COLUMNS)}) AS value,
+               (SELECT lists FROM model_list) AS lists FROM {{scorable_rows}})
+  LATERAL VIEW explode(lists) AS l
+),
+centred AS (
+  SELECT symbol, bar_time, scaling, models, CASE WHEN scaling = 'none' THEN x ELSE zip_with(
+    x, array_repeat(aggregate(x, 0D, (a, v) -> a + v) / size(x), size(x)), (v, mean) -> v - mean) END AS centred_x
+  FROM vectors WHERE scaling = 'none' OR array_min(x) < array_max(x)
 ),
 scaled AS (
-  SELECT *, CASE WHEN scaling = 'none' THEN x ELSE transform(
-    x, v -> (v - mean) / sqrt(aggregate(x, 0D, (a, u) -> a + (u - mean) * (u - mean)) / size(x))) END AS scaled_x
-  FROM means
+  SELECT symbol, bar_time, models, centred_x, CASE WHEN scaling = 'none' THEN 1D ELSE
+    sqrt(aggregate(centred_x, 0D, (a, v) -> a + v * v) / size(centred_x)) END AS deviation
+  FROM centred
 ),
 scores AS (
-  SELECT *, aggregate(zip_with(scaled_x, weights, (v, w) -> v * w), 0D, (a, v) -> a + v) + bias AS score FROM scaled
+  SELECT m.model_id, symbol, bar_time, m.threshold,
+         aggregate(zip_with(centred_x, m.weights, (v, w) -> v * w), 0D, (a, v) -> a + v) / deviation + m.bias AS score
+  FROM scaled LATERAL VIEW explode(models) AS m
 ),
 chances AS (
   SELECT *, CASE WHEN score >= 0 THEN 1 / (1 + exp(-score)) ELSE exp(score) / (1 + exp(score)) END AS probability FROM scores

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsignal.operators import dataset as D
 from barsignal.plans import backtest, logistic, ranking, scoring, walk_forward
+from barsignal.plans.stored_models_sql import SCORE_ROWS
+from barsignal.schemas import FEATURE_COLUMNS, MODELS
 from barsignal.workspace import Workspace
 
 
@@ -40,6 +44,27 @@ def test_latest_signals_are_found_without_sorting_all_scores(spark):
         (m, s, 9, 0.8 + m, 0) for m in (1, 2) for s in "ab"]
 
 
+def test_scoring_statement_finds_each_deviation_once(spark):
+    names = list(FEATURE_COLUMNS)
+    rows = spark.range(3).select(F.lit("a").alias("symbol"), F.timestamp_seconds("id").alias("bar_time"),
+                                 *[(F.col("id") * i + i * i + 0.5).alias(c) for i, c in enumerate(names)])
+    models = spark.createDataFrame([(1, names[:3], [1.0, 2.0, -1.0], None, 0.5, "row_zscore"), (2, names[:3], [0.5, 0.0, 1.0], 0.25, 0.5, "row_zscore"),
+                                    (3, names[:2], [1.0, -1.0], 0.0, 0.5, "none"), (4, names[:2], [1.0], 0.0, 0.5, "none")], MODELS.simpleString().replace(
+        "setting_id:bigint,method:string,", "").replace(",trained_at:timestamp", ""))
+    found = spark.sql(SCORE_ROWS, scorable_rows=rows, models=models)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"lambdafunction\([^\n]*sqrt", plan, re.IGNORECASE)
+    got = {(r["model_id"], r["bar_time"].second): r["score"] for r in found.collect()}
+    assert len(got) == 9
+    for model in models.filter("model_id < 4").collect():
+        for k in range(3):
+            x = [k * i + i * i + 0.5 for i in range(len(model["features"]))]
+            if model["scaling"] != "none":
+                x = [(v - statistics.fmean(x)) / statistics.pstdev(x) for v in x]
+            want = sum(v * w for v, w in zip(x, model["weights"])) + (model["bias"] or 0)
+            assert got[model["model_id"], k] == pytest.approx(want, rel=1e-9)
+
+
 def test_auc_counts_all_pairs(spark):
     rnd = random.Random(3)
     rows = [(m, rnd.randrange(2), rnd.choice([-700.0, -0.5, 0.0, 0.25, 0.25, 1.0, 900.0])) for m in (1, 2) for _ in range(200)]
