@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsignal.operators import dataset as D
-from barsignal.plans import backtest, logistic, ranking, scoring, walk_forward
+from barsignal.plans import backtest, distributions, logistic, ranking, scoring, walk_forward
 from barsignal.plans.stored_models_sql import SCORE_ROWS
 from barsignal.schemas import FEATURE_COLUMNS, MODELS
 from barsignal.workspace import Workspace
@@ -78,6 +78,36 @@ def test_auc_counts_all_pairs(spark):
     assert found[3]["auc"] is None and found[3]["row_count"] == 2
 
 
+def test_widest_gap_and_best_cut_put_few_scores_in_order(spark):
+    rnd = random.Random(5)
+    odd = [float("inf"), float("-inf"), 0.0, 0.0, 1e-9]
+    rows = [(m, int(rnd.random() < 0.5), x) for m in (1, 2) for x in [*odd, *(rnd.gauss(0, 1) for _ in range(20_000))]]
+    rows = [(m, y, x + 0.3 * y * m) for m, y, x in rows] + [(3, 1, 0.5), (3, 1, 0.7)]
+    ws = Workspace(spark, "", job="test")
+    scored = spark.createDataFrame(rows, "model_id long, label int, score double")
+    sums = {f"y{y}": F.when(F.col("label") == y, F.col("n")).otherwise(0) for y in (0, 1)}
+    gaps = distributions.with_greatest(ws, scored, "model_id", "score", ["label"], sums, [distributions._contest("y0", "y1")], "gaps")
+    gaps = {r[0]: r[1:] for r in gaps.groupBy("model_id").agg(F.max(distributions._gap("y0", "y1")), F.max("all_y0"), F.max("all_y1")).collect()}
+    both = scored.withColumns({"prediction": F.lit(1), "split": F.explode(F.array(F.lit("train"), F.lit("test")))})
+    cuts = {r["model_id"]: r for r in ranking.choose_thresholds(ws, both).collect()}
+    assert gaps[3] == (None, 0, 2) and cuts.keys() == {1, 2}
+    for m in (1, 2):
+        size = [sum(k == m and y == label for k, y, _ in rows) for label in (0, 1)]
+        widest, best, below = 0.0, (-2.0, 0.0), [0, 0]
+        own = sorted((x, y) for k, y, x in rows if k == m)
+        for i, (x, y) in enumerate(own):
+            if i == 0 or x > own[i - 1][0]:
+                best = max(best, (below[0] / size[0] - below[1] / size[1], x))
+            below[y] += 1
+            if i + 1 == len(own) or own[i + 1][0] > x:
+                widest = max(widest, abs(below[0] / size[0] - below[1] / size[1]))
+        assert gaps[m][0] == pytest.approx(widest, rel=1e-12) and gaps[m][1:] == tuple(size)
+        assert (cuts[m]["separation"], cuts[m]["cut"]) == pytest.approx(best, rel=1e-12)
+        assert cuts[m]["tp"] == sum(x >= best[1] for x, y in own if y)
+    for name in ("gaps_ranges", "train_scores_ranges"):
+        assert ws.read(name).count() < len(rows) / 10
+
+
 def test_yearly_models_equal_single_fits(spark, small_dir):
     ws = Workspace(spark, small_dir, job="test", block_rows=500)
     config = logistic.TrainConfig(learning_rate=0.5, epochs=4, l2=0.1, bold_driver=True)
