@@ -7,7 +7,7 @@ adds to the gradient of every later year's model.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from barsignal.operators import dataset as D
 from barsignal.operators.series import DEFAULT_BLOCK_ROWS, halo_blocks
 from barsignal.plans import logistic as L
 from barsignal.plans import metrics as M
+from barsignal.plans.example_blocks import ExampleBlocks
 from barsignal.plans.signals import score_by_key
 from barsignal.schemas import DEFAULT_FEATURES, HORIZON_ROWS, LABEL
 from barsignal.workspace import Workspace
@@ -36,29 +37,22 @@ def with_label_time(features: DataFrame, horizon: int = HORIZON_ROWS,
             .filter(F.col("_home")).drop("_home", "_block"))
 
 
-def yearly_sums_sql(view: str, models: dict[int, L.Descent]) -> str:
-    """For each year's model, what ``gradient_sums`` returns over the labels known before it."""
-    dim = len(next(iter(models.values())).weights)
-    states = ", ".join(f"struct({year} AS year, array({', '.join(map(L.sql_double, m.weights))}) AS w, "
-                       f"{L.sql_double(m.bias)} AS b)" for year, m in models.items())
-    z = " + ".join(f"features[{i}] * m.w[{i}]" for i in range(dim))
-    sums = ", ".join(f"sum(e * features[{i}])" for i in range(dim))
-    return f"""
-        SELECT year, count(1), sum({L.LOSS_SQL}), {sums}, sum(e) FROM (
-          SELECT *, {L.SIGMOID_SQL} - y AS e FROM (
-            SELECT m.year, features, CAST(label AS DOUBLE) AS y, {z} + m.b AS z
-            FROM {view} LATERAL VIEW explode(filter(array({states}), m -> m.year > known_year)) AS m))
-        GROUP BY year"""
-
-
 def fit_years(examples: DataFrame, years: list[int], dim: int, config: L.TrainConfig) -> dict[int, L.Descent]:
-    """One model for each year, all trained in the same passes over ``examples``."""
-    models = {year: L.Descent(dim, config) for year in years}
-    with L.ExampleView(examples) as view:
-        while active := {year: m for year, m in models.items() if not m.done}:
-            for year, *sums in view.spark.sql(yearly_sums_sql(view.name, active)).collect():
-                active[year].step(L.evaluation(sums, active[year].weights, config.l2))
-    return models
+    """One model for each year, all trained in the same passes over ``examples``.
+
+    A year's model learns from the examples whose ``known_year`` lies before it.
+    """
+    models = [L.Descent(dim, config) for _ in years]
+    pos, neg = (np.full(len(years), 1.0 if c is None else c) for c in (config.pos_weight, config.neg_weight))
+    known = [r[0] for r in examples.select("known_year").distinct().collect()]
+    later = {k: np.flatnonzero(np.array(years) > k) for k in known if k is not None}
+    with ExampleBlocks(examples, dim, "known_year", later) as blocks:
+        while not all(done := [m.done for m in models]):
+            sums = blocks.sums(np.array([m.weights for m in models]), np.array([m.bias for m in models]), pos, neg, ~np.array(done))
+            for model, own in zip(models, sums.tolist()):
+                if not model.done:
+                    model.step(L.evaluation(own, model.weights, config.l2))
+    return dict(zip(years, models))
 
 
 def evaluate_years(ws: Workspace, features: DataFrame, config: L.TrainConfig = L.DEFAULT_CONFIG,
@@ -73,11 +67,7 @@ def evaluate_years(ws: Workspace, features: DataFrame, config: L.TrainConfig = L
     tested = [r["year"] for r in examples.select("year").distinct().collect()]
     train_rows = {y: n for y in sorted(tested) if (n := sum(c for k, c in known.items() if k < y))}
     dim = len(DEFAULT_FEATURES)
-    rows = examples.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = fit_years(rows, list(train_rows), dim, config)
-    finally:
-        rows.unpersist()
+    models = fit_years(examples, list(train_rows), dim, config)
     table = ws.write("yearly_models", ws.spark.createDataFrame(
         [(year, train_rows[year], m.weights, m.bias) for year, m in models.items()],
         "year int, train_rows bigint, weights array<double>, bias double"))

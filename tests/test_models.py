@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barsignal.operators import dataset as D
 from barsignal.plans import lbfgs as LB
+from barsignal.plans import example_blocks
 from barsignal.plans import logistic as L
 from barsignal.plans import metrics as M
 from barsignal.plans import scoring as S
@@ -137,6 +138,21 @@ def test_keyed_training_equals_single_models(spark, four):
         assert got["final_rate"] == pytest.approx(want.final_rate)
 
 
+def test_packed_passes_equal_the_sql_aggregate(spark):
+    rows = spark.range(0, 30_000, 1, 3).select(
+        F.when(F.col("id") % 10 > 0, F.col("id") % 3).alias("k"), (F.hash("id") % 2 == 0).cast("int").alias("label"),
+        F.array(F.sin("id"), F.when(F.col("id") % 3 > 0, F.cos("id")).otherwise(0.0)).alias("features"))
+    w, b, pos, neg = np.array([[0.3, -2.0], [0.1, 9.0], [1.0, 1.0]]), np.array([0.2, 0.0, 1.0]), np.array([1.0, 2.0, 1.0]), np.ones(3)
+    with example_blocks.ExampleBlocks(rows, 2, "k", {0: np.array([0, 1]), 2: np.array([1, 2])}) as blocks:
+        sums = blocks.sums(w, b, pos, neg, np.array([True, True, False]))
+        # Few large blocks: a pass must not handle rows one by one.
+        assert blocks.blocks.count() <= 3 * 3 * 2
+    for model, own in ((0, "k = 0"), (1, "k in (0, 2)")):
+        want = L.gradient_sums(rows.filter(own), 2, w[model], b[model], pos[model])
+        assert sums[model].tolist() == pytest.approx(want, rel=1e-9)
+    assert not sums[2].any()
+
+
 @pytest.mark.parametrize("tp,fp,fn,p,r,f", [
     (613, 372, 0, 0.622335, 1.0, 0.767209),
     (612, 372, 1, 0.621951, 0.998369, 0.766437),
