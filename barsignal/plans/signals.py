@@ -99,13 +99,10 @@ def per_symbol_models(ws: Workspace, examples: DataFrame,
         F.lit(config.pos_weight).cast("double").alias("pos_weight"),
         F.lit(config.neg_weight).cast("double").alias("neg_weight"),
         F.lit(bool(config.bold_driver)).alias("bold_driver"))
-    train = train_rows(examples).select("symbol", "label", "features")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        models = L.fit_by_key(train, "symbol", dim, configs)
-        models = ws.write("symbol_models", models)
-    finally:
-        train.unpersist()
+    # Rows of a symbol side by side fill whole blocks; a long series still spreads over tasks.
+    parts = int(ws.spark.conf.get("spark.sql.shuffle.partitions"))
+    train = train_rows(examples).repartitionByRange(parts, "symbol", "bar_time").select("symbol", "label", "features")
+    models = ws.write("symbol_models", L.fit_by_key(train, "symbol", dim, configs))
     terms = models.select("symbol", F.posexplode(F.concat(
         "weights", F.array("bias"))).alias("i", "weight"))
     names = F.array(*[F.lit(n) for n in list(features) + ["bias"]])
