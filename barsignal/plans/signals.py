@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +36,8 @@ class SignalRun:
 
 
 def train_on(examples: DataFrame, dim: int, config: L.TrainConfig) -> L.FitResult:
-    """Fit one model on the train rows, keeping them persisted during the epochs."""
-    rows = train_rows(examples).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return L.fit(rows, dim, config)
-    finally:
-        rows.unpersist()
+    """Fit one model on the train rows."""
+    return L.fit(train_rows(examples).select("label", "features"), dim, config)
 
 
 def buy_sell_signals(ws: Workspace, config: L.TrainConfig = L.DEFAULT_CONFIG,
