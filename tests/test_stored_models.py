@@ -9,6 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from barsignal import jobs
 from barsignal.operators import dataset as D
 from barsignal.plans import backtest, distributions, logistic, ranking, scoring, walk_forward
 from barsignal.plans.stored_models_sql import SCORE_ROWS
@@ -132,3 +133,13 @@ def test_labels_are_known_at_the_fifth_later_bar(spark, small_dir):
     joined = timed.join(later, ["symbol", "position"], "left")
     assert timed.count() == ws.features().count()
     assert joined.filter("not (label_time <=> want)").count() == 0
+
+
+def test_scoring_needs_no_written_feature_table(spark, small_dir):
+    ws = Workspace(spark, small_dir, job="test", block_rows=500)
+    scores = ws.write("scores", jobs._stored_model_scores(ws))
+    assert ws._written == {"bars_chosen", "rejected_models", "scores"}
+    models, _ = scoring.split_models(ws.table("models"))
+    want = scoring.stored_model_scores(D.scorable_rows(ws.features()), models)
+    assert scores.count() == want.count() > 0
+    assert scores.exceptAll(want).count() == 0
