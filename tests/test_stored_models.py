@@ -6,6 +6,8 @@ import random
 import re
 import statistics
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from barsignal.operators import dataset as D
 from barsignal.plans import backtest, distributions, logistic, ranking, scoring, walk_forward
 from barsignal.plans.stored_models_sql import SCORE_ROWS
 from barsignal.schemas import FEATURE_COLUMNS, MODELS
+from barsignal.plans.widest_gaps import BINS, Comparison, widest_gaps
 from barsignal.workspace import Workspace
 
 
@@ -143,3 +146,28 @@ def test_scoring_needs_no_written_feature_table(spark, small_dir):
     want = scoring.stored_model_scores(D.scorable_rows(ws.features()), models)
     assert scores.count() == want.count() > 0
     assert scores.exceptAll(want).count() == 0
+
+
+def test_widest_gaps_equal_those_over_all_values_and_put_few_in_order(spark):
+    rng = np.random.default_rng(4)
+    n = 20_000
+    age, usable = rng.integers(0, 3, n), rng.integers(0, 4, n)
+    x, ties = rng.normal(size=n) + 0.4 * age, rng.integers(0, 5, n) + 0.0
+    score = np.where(usable & 2, x * x, np.nan)
+    rows = spark.createDataFrame(pd.DataFrame({"age": age, "usable": usable, "x": x, "ties": ties, "score": score})).repartition(3)
+    rows = rows.withColumn("score", F.nanvl("score", F.lit(None)))
+    comparisons = [Comparison(0, 0, None), Comparison(0, 1, 0), Comparison(1, 1, None), Comparison(2, 0, 1), Comparison(0, 2, None)]
+    ws = Workspace(spark, "", job="test")
+    found = {r["comparison"]: r for r in widest_gaps(ws, rows, ["x", "ties", "score"], comparisons).collect()}
+    for i, c in enumerate(comparisons):
+        value, counts = (x, ties, score)[c.column], np.ones(n, dtype=bool) if c.needs is None else (usable >> c.needs) % 2 == 1
+        old, new = (np.sort(value[counts & side]) for side in (age <= c.old_upto, age > c.old_upto))
+        assert (found[i]["old_rows"], found[i]["new_rows"]) == (len(old), len(new))
+        if not len(new):
+            assert found[i]["gap"] is None
+            continue
+        every = np.concatenate([old, new])
+        gaps = np.abs(np.searchsorted(old, every, "right") / len(old) - np.searchsorted(new, every, "right") / len(new))
+        assert found[i]["gap"] == pytest.approx(gaps.max(), abs=1e-12)
+    opened = {r["comparison"]: len(r["bins"]) // 8 for r in ws.read("gap_bounds").collect()}
+    assert 0 < opened[0] < BINS / 4
